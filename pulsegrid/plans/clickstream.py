@@ -136,3 +136,27 @@ def load_catalog(products: DataFrame, root: str) -> DataFrame:
 def catalog_load(spark: SparkSession, tables: str) -> DataFrame:
     """Load the catalog as JSON documents with rebuilt index sets."""
     return load_catalog(_products(spark, tables), scratch_path(spark, "catalog"))
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "daily_category_pv_uv",
+    "approx_daily_category_uv",
+    "hourly_product_views",
+    "top_products_per_category",
+    "rolling_7day_category_uv",
+    "new_visitors_per_day",
+    "visitor_sessions",
+    "visitor_activity_quantiles",
+    "approx_top_products",
+    "fill_anonymous_visitors",
+    "enrich_views",
+    "unknown_product_requests",
+    "dedupe_requests",
+    "late_request_report",
+    "encode_view_events",
+    "products_by_ids",
+    "category_index",
+    "catalog_members",
+    "catalog_load",
+)

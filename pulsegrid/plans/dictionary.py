@@ -20,3 +20,10 @@ def parse_dict_lines(spark: SparkSession, tables: str) -> DataFrame:
 def dictionary_first_half_codes(spark: SparkSession, tables: str) -> DataFrame:
     """Codes from 100 for the first half of each key's entries."""
     return ops.first_half_codes(ops.parse_dict(read_table(spark, tables, "dict_lines")))
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "parse_dict_lines",
+    "dictionary_first_half_codes",
+)

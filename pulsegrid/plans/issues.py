@@ -97,3 +97,18 @@ def validate_crash_stats(spark: SparkSession, tables: str) -> DataFrame:
     checked.write.partitionBy("outcome").parquet(out)
     back = spark.read.parquet(out)
     return back.where(F.col("outcome") == "quarantined").select("report_id", "reason")
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "issue_rollup",
+    "issue_filter",
+    "issue_first_version",
+    "version_ordinals",
+    "issue_ordinals",
+    "issue_version_cells",
+    "issue_timeline_chart",
+    "issue_daily_trend",
+    "top_issues_per_version",
+    "validate_crash_stats",
+)

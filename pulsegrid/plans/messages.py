@@ -86,3 +86,16 @@ def message_signature_report(spark: SparkSession, tables: str) -> DataFrame:
     write_report(counts.select("signature", "n_senders"), out, order_by=["n_senders", "signature"])
     back = parse_report(read_lines(spark, out), ["signature", "n_senders"])
     return back.withColumn("n_senders", F.col("n_senders").cast("bigint"))
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "parse_message_lines",
+    "sender_joined_texts",
+    "money_mention_counts",
+    "money_free_senders",
+    "sender_token_sets",
+    "money_free_stage_export",
+    "signature_counts_from_stage",
+    "message_signature_report",
+)

@@ -74,3 +74,14 @@ def opcode_fixed_partition_append(spark: SparkSession, tables: str) -> DataFrame
     good = partition_slice(rows, FIXED_SPEC).select(*ops.OPCODE_FIELDS)
     append_partition(good, out, FIXED_SPEC)
     return ops.read_oplog(spark, out)
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "parse_opcode_lines",
+    "opcode_partition_load",
+    "opcode_partition_manifest",
+    "opcode_partition_query",
+    "opcode_partition_slice",
+    "opcode_fixed_partition_append",
+)

@@ -128,3 +128,19 @@ def view_event_publish(spark: SparkSession, tables: str) -> DataFrame:
     published = spark.read.schema(topics.TOPIC_LOG_SCHEMA).parquet(f"{root}/topic")
     return published.select("topic", "topic_partition",
                             topics.utf8_text(F.col("payload")).alias("payload"))
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "read_view_topic",
+    "decode_view_events",
+    "topic_retry_dedupe",
+    "windowed_category_pv",
+    "windowed_category_uv",
+    "category_stats_feed",
+    "format_stats_messages",
+    "topic_replay",
+    "view_stats_stream",
+    "watermarked_category_pv_uv",
+    "view_event_publish",
+)
