@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 
 def clean_line(line: Column) -> Column:
-    """Drop one leading byte-order mark and one trailing carriage return."""
-    no_bom = F.regexp_replace(line, r"\A\x{FEFF}", "")
-    return F.regexp_replace(no_bom, r"\r\z", "")
+    """Drop one leading byte-order mark and one trailing carriage return.
+
+    Plain prefix/suffix tests, no regular expressions.
+    """
+    no_bom = F.when(line.startswith("\ufeff"), F.substr(line, F.lit(2))).otherwise(line)
+    return F.when(no_bom.endswith("\r"), F.left(no_bom, F.length(no_bom) - 1)).otherwise(no_bom)
 
 
 def split_keep(text: Column, sep: str) -> Column:
@@ -23,13 +26,14 @@ def split_keep(text: Column, sep: str) -> Column:
 
 
 def split_drop_trailing(text: Column, sep: str) -> Column:
-    """Split on a literal separator, dropping trailing empty fields.
+    """Split on a single-character separator, dropping trailing empty fields.
 
     Interior empty fields stay.  A text made of separators only gives no
     fields; an empty text gives one empty field.
     """
-    pattern = re.escape(sep)
-    stripped = F.regexp_replace(text, f"(?:{pattern})+\\z", "")
+    if len(sep) != 1:
+        raise ValueError("separator must be one character")
+    stripped = F.rtrim(text, F.lit(sep))
     return (F.when((F.length(stripped) == 0) & (F.length(text) > 0),
                    F.array().cast("array<string>"))
-            .otherwise(F.split(stripped, pattern, -1)))
+            .otherwise(F.split(stripped, re.escape(sep), -1)))

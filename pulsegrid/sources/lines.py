@@ -27,18 +27,21 @@ def bind_fields(lines: DataFrame, sep: str, names: Sequence[str],
     Returns `carry` columns, the bound fields (null when the line is
     short), `n_fields` and `outcome` ('accepted' when the line has at
     least len(names) fields, else 'rejected').  Extra fields are ignored.
+
+    The record is built once per line behind a one-row generator, so
+    later filters on its fields are not rewritten into repeated splits
+    of the raw line.
     """
     text = clean_line(F.col(line_col))
     fields = split_keep(text, sep) if keep_trailing_empty else split_drop_trailing(text, sep)
-    bound = lines.select(*carry, fields.alias("_fields"))
+    split = lines.select(*carry, fields.alias("_fields"))
     n_fields = F.size("_fields")
     ok = n_fields >= len(names)
-    return bound.select(
-        *carry,
+    record = F.struct(
         *[F.when(ok, F.col("_fields")[i]).alias(name) for i, name in enumerate(names)],
         n_fields.alias("n_fields"),
-        F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome"),
-    )
+        F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome"))
+    return split.select(*carry, F.inline(F.array(record)))
 
 
 def accepted(bound: DataFrame, names: Sequence[str], key: str = "line_id") -> DataFrame:
