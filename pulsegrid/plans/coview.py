@@ -1,3 +1,37 @@
-"""Co-view jobs (filled in below)."""
+"""Co-view jobs: 'also viewed' lists, co-view clusters, learned recommendations."""
 
-JOBS = ()
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pulsegrid.operators import coview as ops
+from pulsegrid.operators import recommend as rec
+from pulsegrid.sources.tables import read_table
+
+
+def also_viewed_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten products most often viewed by the same visitors, per product."""
+    return ops.also_viewed(read_table(spark, tables, "page_requests"),
+                           read_table(spark, tables, "products"))
+
+
+def coview_product_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Connected clusters of products linked by five or more co-visitors."""
+    return ops.coview_components(read_table(spark, tables, "page_requests"),
+                                 read_table(spark, tables, "products"))
+
+
+def also_viewed_recommendations(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten learned recommendations of unseen products per cookie visitor (ALS)."""
+    feedback = rec.view_feedback(read_table(spark, tables, "page_requests"),
+                                 read_table(spark, tables, "products"))
+    model, users = rec.fit_recommender(feedback)
+    return rec.recommend(model, users, seen=feedback)
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "also_viewed_pairs",
+    "coview_product_components",
+    "also_viewed_recommendations",
+)
