@@ -6,15 +6,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC day boundaries, adaptive execution
-# (coalescing small shuffle partitions, splitting skewed join partitions)
-# and no web UI.
+# Settings the jobs are tuned for: UTC day boundaries, adaptive execution
+# (coalescing small shuffle partitions, splitting skewed join partitions),
+# no web UI, and streaming state kept in RocksDB rather than the heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -67,3 +67,17 @@ def write_outcomes(bound: DataFrame, path: str) -> None:
 def read_outcome(spark, path: str, outcome: str) -> DataFrame:
     """Read one side of a table written by `write_outcomes`."""
     return spark.read.parquet(path).where(F.col("outcome") == outcome)
+
+
+def read_log_files(spark, path: str) -> DataFrame:
+    """Raw text log files as (line_id, source_file, line).
+
+    Lines are split on '\\n' only, so a carriage return stays in the line
+    for `clean_line` to drop.  line_id grows with the line's position
+    within its file, because each file split is read in order by one
+    task; it is unique but not dense.
+    """
+    return (spark.read.option("lineSep", "\n").text(path)
+            .select(F.monotonically_increasing_id().alias("line_id"),
+                    F.col("_metadata.file_path").alias("source_file"),
+                    F.col("value").alias("line")))
