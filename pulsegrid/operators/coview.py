@@ -40,8 +40,13 @@ def viewer_products(requests: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _split(pairs: DataFrame, max_light: int):
+    """Light and heavy (uid, product_id) pairs.
+
+    The sized pair table feeds every later branch, so it is checkpointed
+    to the shared folder once instead of being recomputed per branch.
+    """
     sizes = pairs.groupBy("uid").agg(F.count(F.lit(1)).alias("_n"))
-    sized = pairs.join(sizes, "uid")
+    sized = pairs.join(sizes, "uid").checkpoint()
     light = sized.where(F.col("_n") <= max_light).select("uid", "product_id")
     heavy = sized.where(F.col("_n") > max_light).select("uid", "product_id")
     return light, heavy
@@ -78,9 +83,11 @@ def class_weights(sigs: DataFrame) -> DataFrame:
 
 
 def _heavy_parts(requests: DataFrame, products: DataFrame, max_light: int):
+    """Light co-counts (checkpointed: several branches read them) and the
+    heavy-visitor signatures."""
     pairs = viewer_products(requests, products)
     light, heavy = _split(pairs, max_light)
-    return light_counts(light), signatures(heavy)
+    return light_counts(light).checkpoint(), signatures(heavy)
 
 
 def _scored_light(light_co: DataFrame, sigs: DataFrame, weights: DataFrame) -> DataFrame:
@@ -96,20 +103,29 @@ def also_viewed(requests: DataFrame, products: DataFrame, k: int = 10,
     """For each product, the k products with most co-visitors (ties by id).
 
     Candidates of a product a are (i) the products sharing a light
-    visitor with it, scored in full, and (ii) for each signature class t
-    sharing a heavy visitor with a, the first members of t by id: every
-    member of t outside (i) scores the same w(s_a, t), so only the
-    smallest ids can rank, and k + 1 + |(i) ∩ t| of them are enough.
+    visitor with it, scored in full, of which only its k best can rank,
+    and (ii) for each signature class t sharing a heavy visitor with a,
+    the first members of t by id: every member of t outside (i) scores
+    the same w(s_a, t), so only the smallest ids can rank, and
+    k + 1 + |(i) ∩ t| of them are enough.  A class whose score w is below
+    the k-th best score in (i) cannot place and is skipped.
     """
     light_co, sigs = _heavy_parts(requests, products, max_light)
     weights = class_weights(sigs)
     scored = _scored_light(light_co, sigs, weights)
-    # (ii): how many members of each class t to take for product a.
-    taken = (scored.where(F.col("t").isNotNull()).groupBy("a", "t")
-             .agg(F.count(F.lit(1)).alias("_c")))
+    by_score = Window.partitionBy("a").orderBy(F.col("co").desc(), F.col("b"))
+    best_light = (scored.withColumn("_p", F.row_number().over(by_score))
+                  .where(F.col("_p") <= k).select("a", "b", "co"))
+    bar = (best_light.groupBy("a").agg(F.count(F.lit(1)).alias("_m"), F.min("co").alias("_bar"))
+           .where(F.col("_m") == k).select("a", "_bar"))
     sa = sigs.select(F.col("product_id").alias("a"), F.col("sig").alias("s"))
-    need = (sa.join(weights, "s")
-            .join(taken, ["a", "t"], "left")
+    reachable = (sa.join(weights, "s").join(bar, "a", "left")
+                 .where(F.col("_bar").isNull() | (F.col("w") >= F.col("_bar"))))
+    # (ii): how many members of each class t to take for product a.
+    taken = (scored.where(F.col("t").isNotNull())
+             .join(reachable.select("a", "t"), ["a", "t"], "left_semi")
+             .groupBy("a", "t").agg(F.count(F.lit(1)).alias("_c")))
+    need = (reachable.join(taken, ["a", "t"], "left")
             .select("a", "t", "w", (F.lit(k + 1) + F.coalesce("_c", F.lit(0))).alias("_k")))
     members = positions_within(sigs.select(F.col("sig").alias("t"), "product_id"),
                                ["t"], "product_id", pos_col="pos", size_col="_size")
@@ -118,9 +134,9 @@ def also_viewed(requests: DataFrame, products: DataFrame, k: int = 10,
              .select("a", F.col("product_id").alias("b"), F.col("w").alias("co")))
     heads = (heads.where(F.col("a") != F.col("b"))
              .join(scored.select("a", "b"), ["a", "b"], "left_anti"))
-    candidates = scored.select("a", "b", "co").unionByName(heads)
-    place = F.row_number().over(Window.partitionBy("a").orderBy(F.col("co").desc(), F.col("b")))
-    return (candidates.withColumn("place", place.cast("int")).where(F.col("place") <= k)
+    candidates = best_light.unionByName(heads)
+    return (candidates.withColumn("place", F.row_number().over(by_score).cast("int"))
+            .where(F.col("place") <= k)
             .select(F.col("a").alias("product_id"), "place", F.col("b").alias("also_viewed_id"),
                     F.col("co").cast("bigint").alias("co_visitors")))
 

@@ -36,7 +36,7 @@ def view_feedback(requests: DataFrame, products: DataFrame) -> DataFrame:
     keyed = (requests.where(F.col("uid").isNotNull())
              .select("request_id", "uid", catalog_key(F.col("product_id")).alias("product_id"))
              .where(F.col("product_id").isNotNull())
-             .dropDuplicates(["request_id"]))
+             .distinct())
     return (keyed.join(products.select("product_id"), "product_id", "left_semi")
             .groupBy("uid", "product_id").agg(F.count(F.lit(1)).alias("views")))
 

@@ -30,11 +30,13 @@ def with_catalog_key(requests: DataFrame) -> DataFrame:
 def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
     """One row per request id, keeping `columns`.
 
-    Select the columns first so the de-duplicating shuffle moves only
-    what later steps use.
+    Copies of a request are identical rows, so the distinct rows of the
+    selected columns are the requests; this runs as a hash aggregate
+    combined map-side.  Select the columns first so the shuffle moves
+    only what later steps use.
     """
     cols = list(dict.fromkeys(["request_id", *columns]))
-    return requests.select(*cols).dropDuplicates(["request_id"])
+    return requests.select(*cols).distinct()
 
 
 def catalog_ids(products: DataFrame) -> DataFrame:

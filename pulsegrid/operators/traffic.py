@@ -165,8 +165,10 @@ def visitor_sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
     first cut at fixed time buckets: within each (uid, bucket) a window
     splits the rows into segments at gaps.  Segments (a few per visitor
     and bucket) are then chained across bucket edges by a second window,
-    and each session is summarised from its segments.  Distinct products
-    are counted from distinct (segment, product) pairs.
+    and each session is summarised from its segments.  The per-segment
+    product table feeds both the session summary and the distinct product
+    count, so it is checkpointed once to the shared folder rather than
+    computed twice.
     """
     gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
     reqs = (known_visitor_requests(requests, "ts", "product_id")
@@ -176,8 +178,10 @@ def visitor_sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
     starts = F.when(prev.isNull() | (F.col("ts") > prev + gap), F.col("ts"))
     seg = reqs.withColumn("_start", starts).withColumn(
         "_seg", F.max("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    segments = (seg.groupBy("uid", "_bucket", "_seg")
-                .agg(F.max("ts").alias("_end"), F.count(F.lit(1)).alias("_n")))
+    parts = (seg.groupBy("uid", "_bucket", "_seg", "product_id")
+             .agg(F.max("ts").alias("_end"), F.count(F.lit(1)).alias("_n"))).checkpoint()
+    segments = (parts.groupBy("uid", "_bucket", "_seg")
+                .agg(F.max("_end").alias("_end"), F.sum("_n").alias("_n")))
     by_start = Window.partitionBy("uid").orderBy("_seg")
     prev_end = F.lag("_end").over(by_start)
     chained = (segments
@@ -185,13 +189,9 @@ def visitor_sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
                                           F.col("_seg")))
                .withColumn("session_start", F.max("_new").over(
                    by_start.rowsBetween(Window.unboundedPreceding, 0))))
-    sessions = (chained.groupBy("uid", "session_start")
-                .agg(F.max("_end").alias("session_end"), F.sum("_n").alias("requests")))
-    seg_products = seg.select("uid", "_bucket", "_seg", "product_id").distinct()
-    products = (seg_products.join(chained.select("uid", "_bucket", "_seg", "session_start"),
-                                  ["uid", "_bucket", "_seg"])
-                .groupBy("uid", "session_start")
-                .agg(F.count_distinct("product_id").alias("products")))
-    return (sessions.join(products, ["uid", "session_start"])
-            .select("uid", "session_start", "session_end",
-                    F.col("requests").cast("bigint"), "products"))
+    per_part = parts.join(chained.select("uid", "_bucket", "_seg", "session_start"),
+                          ["uid", "_bucket", "_seg"])
+    return (per_part.groupBy("uid", "session_start")
+            .agg(F.max("_end").alias("session_end"), F.sum("_n").cast("bigint").alias("requests"),
+                 F.count_distinct("product_id").alias("products"))
+            .select("uid", "session_start", "session_end", "requests", "products"))

@@ -91,7 +91,7 @@ def dedupe_requests(spark: SparkSession, tables: str) -> DataFrame:
     """The request log without re-delivered copies, written as a table."""
     requests = _requests(spark, tables)
     out = scratch_path(spark, "requests_deduped")
-    requests.dropDuplicates(["request_id"]).write.parquet(out)
+    req.distinct_requests(requests, *requests.columns).write.parquet(out)
     return spark.read.parquet(out).select(*requests.columns)
 
 
