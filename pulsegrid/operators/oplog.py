@@ -59,3 +59,11 @@ def query_product_versions(spark: SparkSession, oplog: DataFrame, biz: str,
     return spark.sql(PRODUCT_VERSIONS_SQL,
                      args={"biz": biz, "v1": versions[0], "v2": versions[1]},
                      oplog=oplog)
+
+
+def partition_paths(manifest: DataFrame, by: Sequence[str] = PARTITION_COLUMNS,
+                    default: str = "__HIVE_DEFAULT_PARTITION__") -> DataFrame:
+    """Add `path`, the directory (relative to the folder root) of each
+    partition tuple; a null value maps to the default partition name."""
+    parts = [F.concat(F.lit(f"{c}="), F.coalesce(F.col(c), F.lit(default))) for c in by]
+    return manifest.withColumn("path", F.concat_ws("/", *parts))
