@@ -9,7 +9,10 @@ batch exactly once).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsegrid.operators.views import matched_requests, view_payload
 from pulsegrid.sources.topics import to_messages
@@ -29,16 +32,25 @@ def view_messages(requests: DataFrame, products: DataFrame, topic: str = "views"
 
 def start_publisher(spark: SparkSession, requests_source: str, products: DataFrame,
                     topic_folder: str, checkpoint: str, glob: str | None = None,
-                    trigger: dict | None = None):
+                    trigger: dict | None = None, max_files: int = 1000,
+                    kafka_out: Mapping[str, str] | None = None):
     """Start the publishing stream from a folder of request files.
 
-    `glob` narrows the folder to matching file names.  Files are taken
-    in arrival order; the default trigger runs every 2 seconds.
+    At most `max_files` new files are taken per micro-batch, in arrival
+    order; `glob` narrows the folder to matching file names.  Messages go
+    to `topic_folder`, or to Kafka with `kafka_out` options.  The default
+    trigger runs every 2 seconds.
     """
-    reader = spark.readStream.schema(REQUEST_SCHEMA)
+    reader = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", max_files)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     messages = view_messages(reader.parquet(requests_source), products)
+    trigger = trigger or {"processingTime": "2 seconds"}
+    if kafka_out is not None:
+        return (messages.select(F.col("topic"), F.col("topic_partition").alias("partition"),
+                                F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+                .writeStream.format("kafka").options(**kafka_out)
+                .option("checkpointLocation", checkpoint).trigger(**trigger).start())
     return (messages.writeStream.format("parquet").outputMode("append")
             .option("path", topic_folder).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "2 seconds"})).start())
+            .trigger(**trigger).start())

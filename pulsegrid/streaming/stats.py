@@ -16,13 +16,14 @@ folder and is written once, so restarts never emit twice.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.operators.views import DEFAULT_WINDOW, decode_views, format_stats
-from pulsegrid.sources.topics import TOPIC_LOG_SCHEMA, to_messages
+from pulsegrid.sources.topics import TOPIC_LOG_SCHEMA, read_topics, to_messages
 
 # Far past any event: moves the watermark beyond every open interval.
 END_OF_STREAM = "2999-01-01 00:00:00"
@@ -70,37 +71,56 @@ def streaming_stats_feed(events: DataFrame, window: str = DEFAULT_WINDOW,
     return both.unpivot(["window_start", "category"], ["PV", "UV"], "metric", "value")
 
 
+def _topic_sink(df: DataFrame, folder: str, checkpoint: str, trigger: dict,
+                kafka: Mapping[str, str] | None):
+    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    if kafka is not None:
+        writer = (df.select(F.col("topic"), F.col("topic_partition").alias("partition"),
+                            F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+                  .writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+                  .format("kafka").options(**kafka))
+        return writer.trigger(**trigger).start()
+    return writer.format("parquet").option("path", folder).trigger(**trigger).start()
+
+
 def start_stats_stream(spark: SparkSession, paths: StatsStreamPaths,
                        window: str = DEFAULT_WINDOW, lateness: str = "1 day",
                        topic: str = "views", trigger: dict | None = None,
-                       glob: str | None = None):
-    """Start the stats query and its quarantine query; returns both.
-
-    `trigger` is passed to `DataStreamWriter.trigger` (default: every 2
-    seconds, the feed's interval); `glob` narrows the source folder to
-    matching file names.
+                       glob: str | None = None, max_files: int = 1000,
+                       kafka_in: Mapping[str, str] | None = None,
+                       kafka_out: Mapping[str, str] | None = None,
+                       quarantine: bool = True):
+    """Start the stats query (and, if `quarantine`, the query that sets
+    undecodable messages aside); returns the started queries.
+
+    The topic is read from `paths.source` (at most `max_files` new files
+    per micro-batch; `glob` narrows the folder to matching names) or from
+    Kafka with `kafka_in` options.  Stats go to `paths.stats` or, with
+    `kafka_out`, to the Kafka topic 'stats', partition 0.  `trigger` is
+    passed to `DataStreamWriter.trigger` (default: every 2 seconds, the
+    feed's interval).
     """
     trigger = trigger or {"processingTime": "2 seconds"}
-    reader = spark.readStream.schema(TOPIC_LOG_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    source = (reader.parquet(paths.source)
-              .where(F.col("topic") == topic))
+    if kafka_in is not None:
+        source = read_topics(spark, topic, kafka=kafka_in, stream=True)
+    else:
+        reader = spark.readStream.schema(TOPIC_LOG_SCHEMA).option("maxFilesPerTrigger", max_files)
+        if glob:
+            reader = reader.option("pathGlobFilter", glob)
+        source = reader.parquet(paths.source).where(F.col("topic") == topic)
     decoded = decode_views(source)
     events = decoded.where(F.col("reject_reason").isNull())
     feed = streaming_stats_feed(_with_control(spark, events, paths.control), window, lateness)
     messages = to_messages(format_stats(feed), "stats", "message", partition=0)
-    stats_q = (messages.writeStream.format("parquet").outputMode("append")
-               .option("path", paths.stats)
-               .option("checkpointLocation", f"{paths.checkpoint}/stats")
-               .trigger(**trigger).start())
-    rejects = (decoded.where(F.col("reject_reason").isNotNull())
-               .select("topic_partition", "msg_offset", F.col("reject_reason").alias("reason")))
-    quarantine_q = (rejects.writeStream.format("parquet").outputMode("append")
-                    .option("path", paths.quarantine)
-                    .option("checkpointLocation", f"{paths.checkpoint}/quarantine")
-                    .trigger(**trigger).start())
-    return stats_q, quarantine_q
+    started = [_topic_sink(messages, paths.stats, f"{paths.checkpoint}/stats", trigger, kafka_out)]
+    if quarantine:
+        rejects = (decoded.where(F.col("reject_reason").isNotNull())
+                   .select("topic_partition", "msg_offset", F.col("reject_reason").alias("reason")))
+        started.append(rejects.writeStream.format("parquet").outputMode("append")
+                       .option("path", paths.quarantine)
+                       .option("checkpointLocation", f"{paths.checkpoint}/quarantine")
+                       .trigger(**trigger).start())
+    return started
 
 
 def mark_end_of_stream(spark: SparkSession, control: str) -> None:
