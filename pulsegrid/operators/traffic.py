@@ -195,3 +195,35 @@ def visitor_sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
             .agg(F.max("_end").alias("session_end"), F.sum("_n").cast("bigint").alias("requests"),
                  F.count_distinct("product_id").alias("products"))
             .select("uid", "session_start", "session_end", "requests", "products"))
+
+
+# Scheme and host of an absolute URL.
+URL_HOST = r"\A[A-Za-z][A-Za-z0-9+.\-]*://([^/?#:@]+)"
+
+
+def traffic_source(referrer):
+    """Where a request came from: 'direct' (no referrer), 'internal' (a
+    path on the shop itself), the lower-cased host of an absolute URL, or
+    'other'."""
+    host = F.lower(F.regexp_extract(referrer, URL_HOST, 1))
+    return (F.when(referrer.isNull() | (referrer == ""), F.lit("direct"))
+            .when(referrer.startswith("/"), F.lit("internal"))
+            .when(host != "", host)
+            .otherwise(F.lit("other")))
+
+
+def traffic_source_views(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """PV and UV per UTC day, traffic source and product category.
+
+    Counts the same views as the daily category report (distinct
+    requests naming a catalog product), split by the referrer's source.
+    """
+    keyed = (requests.select("request_id", "ts", "uid", "referrer",
+                             catalog_key(F.col("product_id")).alias("product_id"))
+             .where(F.col("product_id").isNotNull()))
+    views = (distinct_requests(keyed, "ts", "uid", "referrer", "product_id")
+             .join(products.select("product_id", "category"), "product_id")
+             .withColumn("visitor", visitor_id(F.col("uid"), F.col("request_id"))))
+    return (views.groupBy(utc_date(F.col("ts")).alias("view_date"),
+                          traffic_source(F.col("referrer")).alias("source"), "category")
+            .agg(F.count(F.lit(1)).alias("pv"), F.count_distinct("visitor").alias("uv")))

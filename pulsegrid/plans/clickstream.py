@@ -72,6 +72,12 @@ def approx_top_products(spark: SparkSession, tables: str) -> DataFrame:
     return tr.heavy_products(_requests(spark, tables), _products(spark, tables))
 
 
+def traffic_source_views(spark: SparkSession, tables: str) -> DataFrame:
+    """PV and UV per day, traffic source (direct, internal, referring
+    host) and category."""
+    return tr.traffic_source_views(_requests(spark, tables), _products(spark, tables))
+
+
 def fill_anonymous_visitors(spark: SparkSession, tables: str) -> DataFrame:
     """Every request with a visitor id."""
     return req.fill_anonymous(_requests(spark, tables)).select("request_id", "visitor")
@@ -149,6 +155,7 @@ JOBS = (
     "visitor_sessions",
     "visitor_activity_quantiles",
     "approx_top_products",
+    "traffic_source_views",
     "fill_anonymous_visitors",
     "enrich_views",
     "unknown_product_requests",

@@ -78,3 +78,13 @@ def test_issue_ordinals_match_a_global_numbering(spark):
     order = sorted(rows, key=lambda r: r[0])
     order = sorted(order, key=lambda r: r[1], reverse=True)
     assert got == {issue: i for i, (issue, _) in enumerate(order)}
+
+
+def test_traffic_source_of_referrers(spark):
+    from pyspark.sql import functions as F
+    cases = {None: "direct", "": "direct", "/": "internal", "/category/TVs": "internal",
+             "https://Search.Example/q?s=tv": "search.example", "http://a.b:8080/x": "a.b",
+             "android-app://com.x": "com.x", "not a url": "other", "//cdn.example/x": "internal"}
+    rows = spark.createDataFrame([(k,) for k in cases], "r string") \
+        .select("r", tr.traffic_source(F.col("r")).alias("s")).collect()
+    assert {r.r: r.s for r in rows} == cases
