@@ -44,8 +44,23 @@ def bind_fields(lines: DataFrame, sep: str, names: Sequence[str],
     return split.select(*carry, F.inline(F.array(record)))
 
 
-def accepted(bound: DataFrame, names: Sequence[str], key: str = "line_id") -> DataFrame:
-    """The accepted records: key column plus the bound fields."""
+def accepted(bound: DataFrame, names: Sequence[str], key: str = "line_id",
+             on_error: str = "drop") -> DataFrame:
+    """The accepted records: key column plus the bound fields.
+
+    `on_error` says what happens to short lines here: 'drop' leaves them
+    out (write them with `write_outcomes` to keep a quarantine), 'fail'
+    stops the job at the first one, naming its line id.
+    """
+    if on_error == "fail":
+        check = (F.when(F.col("outcome") == REJECTED,
+                        F.raise_error(F.format_string("line %d has %d fields, needs %d",
+                                                      F.col("line_id"), F.col("n_fields"),
+                                                      F.lit(len(names)))))
+                 .otherwise(F.lit(True)))
+        return bound.where(check).select(key, *names)
+    if on_error != "drop":
+        raise ValueError("on_error must be 'drop' or 'fail'")
     return bound.where(F.col("outcome") == ACCEPTED).select(key, *names)
 
 

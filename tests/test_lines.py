@@ -57,3 +57,14 @@ def test_message_text_is_cut_by_tilde(spark):
     assert rows[0].text == "a"
     assert rows[1].text == "" and rows[1].outcome == "accepted"
     assert rows[2].outcome == "rejected"
+
+
+def test_fail_mode_stops_at_a_short_line(spark):
+    import pytest
+    from pulsegrid.sources.lines import accepted
+    from pulsegrid.operators.installs import INSTALL_FIELDS
+    good = bind_install_lines(_lines(spark, ["1~a~b~c", "2~a~b~"]))
+    assert accepted(good, INSTALL_FIELDS, on_error="fail").count() == 2
+    bad = bind_install_lines(_lines(spark, ["1~a~b~c", "2~a"]))
+    with pytest.raises(Exception, match="line 1 has 2 fields"):
+        accepted(bad, INSTALL_FIELDS, on_error="fail").collect()

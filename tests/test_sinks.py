@@ -72,3 +72,16 @@ def test_fixed_partition_rejects_contradicting_rows(spark):
     append_partition(partition_slice(df, spec), out, spec)
     assert os.path.isdir(os.path.join(_local(out), "bizid=07", "osid=01"))
     assert [tuple(r) for r in oplog.read_oplog(spark, out).collect()] == [("07", "01", "1", "2", "a")]
+
+
+def test_catalog_reload_replaces_the_previous_load(spark, tiny):
+    from pulsegrid.plans.clickstream import load_catalog
+    from pulsegrid.sources.tables import read_table
+    products = read_table(spark, tiny, "products")
+    root = scratch_path(spark, "catalog")
+    load_catalog(products, root)
+    second = load_catalog(products.where(F.col("product_id") < 5), root)
+    assert sorted(r.product_id for r in second.collect()) == [0, 1, 2, 3, 4]
+    index = spark.read.parquet(f"{root}/category_index")
+    assert sum(r.n_products for r in index.collect()) == \
+        products.where((F.col("product_id") < 5) & F.col("category").isNotNull()).count()
