@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.keys import catalog_key
+from pulsegrid.operators.dimension import checked_broadcast
 from pulsegrid.operators.ordinals import positions_within
 
 # Visitors with more distinct products than this are handled as heavy.
@@ -36,7 +37,7 @@ def viewer_products(requests: DataFrame, products: DataFrame) -> DataFrame:
     keyed = (requests.where(F.col("uid").isNotNull())
              .select("uid", catalog_key(F.col("product_id")).alias("product_id"))
              .where(F.col("product_id").isNotNull()))
-    return keyed.join(products.select("product_id"), "product_id", "left_semi").distinct()
+    return keyed.join(checked_broadcast(products.select("product_id")), "product_id", "left_semi").distinct()
 
 
 def _split(pairs: DataFrame, max_light: int):

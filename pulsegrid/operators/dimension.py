@@ -1,0 +1,27 @@
+"""Joining fact rows to dimension tables (the catalog, id lists).
+
+A dimension side is broadcast only after its size is checked: its rows
+are counted (a metadata-level scan of a small table) and it is broadcast
+when the count is within `max_rows`.  Beyond that the join stays a
+shuffle join, and adaptive execution splits the partitions of hot keys
+(a product taking a third of all views) across tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# At the 20-40 bytes per row of a projected dimension side, one million
+# rows stay well under the memory a broadcast may take on each executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def checked_broadcast(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """`side` marked for broadcast when it has at most `max_rows` rows.
+
+    Project the side to the join key and the columns needed before
+    calling, so the bound holds per broadcast byte too.
+    """
+    n = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if n <= max_rows else side

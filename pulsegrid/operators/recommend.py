@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.keys import catalog_key
+from pulsegrid.operators.dimension import checked_broadcast
 
 
 def dense_ids(df: DataFrame, col: str, id_col: str, buckets: int = 64) -> DataFrame:
@@ -37,7 +38,7 @@ def view_feedback(requests: DataFrame, products: DataFrame) -> DataFrame:
              .select("request_id", "uid", catalog_key(F.col("product_id")).alias("product_id"))
              .where(F.col("product_id").isNotNull())
              .distinct())
-    return (keyed.join(products.select("product_id"), "product_id", "left_semi")
+    return (keyed.join(checked_broadcast(products.select("product_id")), "product_id", "left_semi")
             .groupBy("uid", "product_id").agg(F.count(F.lit(1)).alias("views")))
 
 

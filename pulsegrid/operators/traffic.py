@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.keys import catalog_key, visitor_id
 from pulsegrid.functions.timefmt import utc_date, utc_hour
+from pulsegrid.operators.dimension import checked_broadcast
 from pulsegrid.operators.requests import distinct_requests
 
 # Thirty minutes of inactivity end a visitor session.
@@ -30,7 +31,7 @@ def catalog_views(requests: DataFrame, products: DataFrame,
                              catalog_key(F.col("product_id")).alias("product_id"))
              .where(F.col("product_id").isNotNull()))
     views = distinct_requests(keyed, "ts", "uid", "product_id")
-    catalog = products.select("product_id", *product_columns)
+    catalog = checked_broadcast(products.select("product_id", *product_columns))
     return (views.join(catalog, "product_id")
             .withColumn("visitor", visitor_id(F.col("uid"), F.col("request_id"))))
 
@@ -150,7 +151,7 @@ def heavy_products(requests: DataFrame, products: DataFrame,
     per-product counts, used as a scalar subquery.
     """
     counts = product_view_counts(requests).join(
-        products.select("product_id"), "product_id", "left_semi")
+        checked_broadcast(products.select("product_id")), "product_id", "left_semi")
     total = counts.select(F.sum("views")).scalar()
     return (counts.where(F.col("views") >= F.lit(min_share) * total)
             .select("product_id", F.col("views").cast("double").alias("views_estimate")))
@@ -222,7 +223,7 @@ def traffic_source_views(requests: DataFrame, products: DataFrame) -> DataFrame:
                              catalog_key(F.col("product_id")).alias("product_id"))
              .where(F.col("product_id").isNotNull()))
     views = (distinct_requests(keyed, "ts", "uid", "referrer", "product_id")
-             .join(products.select("product_id", "category"), "product_id")
+             .join(checked_broadcast(products.select("product_id", "category")), "product_id")
              .withColumn("visitor", visitor_id(F.col("uid"), F.col("request_id"))))
     return (views.groupBy(utc_date(F.col("ts")).alias("view_date"),
                           traffic_source(F.col("referrer")).alias("source"), "category")
