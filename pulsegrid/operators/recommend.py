@@ -42,11 +42,14 @@ def view_feedback(requests: DataFrame, products: DataFrame) -> DataFrame:
             .groupBy("uid", "product_id").agg(F.count(F.lit(1)).alias("views")))
 
 
-def fit_recommender(feedback: DataFrame, rank: int = 16, max_iter: int = 10,
-                    reg: float = 0.05, alpha: float = 10.0, seed: int = 42):
+def fit_recommender(feedback: DataFrame, rank: int = 8, max_iter: int = 5,
+                    reg: float = 10.0, alpha: float = 40.0, seed: int = 42):
     """Fit implicit-feedback ALS on (user_idx, product_id, views).
 
-    Returns (model, user index table).
+    Returns (model, user index table).  The defaults were chosen on a
+    held-out product per visitor: on view logs with little co-preference
+    structure, strong regularisation keeps the model close to popularity
+    instead of fitting noise.
     """
     from pyspark.ml.recommendation import ALS
     users = dense_ids(feedback, "uid", "user_idx")
