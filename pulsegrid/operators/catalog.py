@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
@@ -43,7 +43,10 @@ def catalog_members(products: DataFrame, col: str = "category") -> DataFrame:
 
 
 def number_products(items: DataFrame, order_by: str) -> DataFrame:
-    """Give products ids 0..n-1 in `order_by` order (for catalogs without ids)."""
-    from pyspark.sql import Window
+    """Give products ids 0..n-1 in `order_by` order (for catalogs without ids).
+
+    One ordered window over the catalog: fine for a dimension table, not
+    for fact rows.
+    """
     return items.withColumn(
         "product_id", (F.row_number().over(Window.orderBy(order_by)) - 1).cast("bigint"))
