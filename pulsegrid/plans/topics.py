@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.timefmt import parse_stats_time
 from pulsegrid.operators import views as ops
 from pulsegrid.session import scratch_path
 from pulsegrid.sources import topics
@@ -103,12 +104,10 @@ def watermarked_category_pv_uv(spark: SparkSession, tables: str) -> DataFrame:
     replay_stats(spark, paths, lateness="10 minutes", glob=TOPIC_FILE)
     stats = spark.read.schema(topics.TOPIC_LOG_SCHEMA).parquet(paths.stats)
     text = stats.select(F.col("payload").cast("string").alias("m"))
-    # '(Mon Mar 02 00:00:02 UTC 2026,category,PV,n)'; the weekday is
-    # skipped when parsing the time back.
-    pattern = r"\A\([A-Z][a-z]{2} ([^,]*),(.*),(PV|UV),([0-9]+)\)\z"
+    # '(Mon Mar 02 00:00:02 UTC 2026,category,PV,n)'
+    pattern = r"\A\(([^,]*),(.*),(PV|UV),([0-9]+)\)\z"
     parsed = text.select(
-        F.to_timestamp(F.regexp_extract("m", pattern, 1), "MMM dd HH:mm:ss 'UTC' yyyy")
-        .alias("window_start"),
+        parse_stats_time(F.regexp_extract("m", pattern, 1)).alias("window_start"),
         F.regexp_extract("m", pattern, 2).alias("category"),
         F.regexp_extract("m", pattern, 3).alias("metric"),
         F.regexp_extract("m", pattern, 4).cast("bigint").alias("value"))

@@ -55,10 +55,12 @@ def write_stage(df: DataFrame, path: str, key: str, joined: str, count: str,
                 files: int = 4) -> None:
     """Save rows as '(key,joined,n)' lines in at most `files` files.
 
-    Fails when `path` exists.
+    A final shuffle into `files` partitions (rather than a coalesce) keeps
+    the stage that builds the rows fully parallel.  Fails when `path`
+    exists.
     """
     line = F.format_string("(%s,%s,%d)", F.col(key), F.col(joined), F.col(count))
-    (df.select(line.alias("value")).coalesce(files)
+    (df.select(line.alias("value")).repartition(files)
      .write.mode("errorifexists").option("lineSep", LINE_SEP).text(path))
 
 
