@@ -228,3 +228,34 @@ def traffic_source_views(requests: DataFrame, products: DataFrame) -> DataFrame:
     return (views.groupBy(utc_date(F.col("ts")).alias("view_date"),
                           traffic_source(F.col("referrer")).alias("source"), "category")
             .agg(F.count(F.lit(1)).alias("pv"), F.count_distinct("visitor").alias("uv")))
+
+
+# User agents that announce an automated client.
+BOT_AGENT = r"(?i)(bot|crawler|spider)"
+
+
+def crawler_visitors(requests: DataFrame, products: DataFrame,
+                     min_catalog_share: float = 0.2) -> DataFrame:
+    """Cookie visitors that look automated.
+
+    A visitor is flagged when any of its requests carries a bot user
+    agent, or when it requested at least `min_catalog_share` of the
+    catalog's products.  Returns uid, distinct requests, distinct catalog
+    products, their share of the catalog and the bot-agent flag.
+    """
+    reqs = distinct_requests(requests.where(F.col("uid").isNotNull()), "uid", "product_id",
+                             "user_agent")
+    per_visitor = reqs.groupBy("uid").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.max(F.coalesce(F.col("user_agent").rlike(BOT_AGENT), F.lit(False))).alias("bot_agent"))
+    catalog = checked_broadcast(products.select("product_id"))
+    viewed = (reqs.select("uid", catalog_key(F.col("product_id")).alias("product_id"))
+              .where(F.col("product_id").isNotNull()).distinct()
+              .join(catalog, "product_id", "left_semi")
+              .groupBy("uid").agg(F.count(F.lit(1)).alias("products")))
+    size = products.select(F.count(F.lit(1))).scalar()
+    out = (per_visitor.join(viewed, "uid", "left")
+           .withColumn("products", F.coalesce("products", F.lit(0)).cast("bigint"))
+           .withColumn("catalog_share", F.col("products") / size))
+    return (out.where(F.col("bot_agent") | (F.col("catalog_share") >= min_catalog_share))
+            .select("uid", "requests", "products", "catalog_share", "bot_agent"))

@@ -77,6 +77,11 @@ def traffic_source_views(spark: SparkSession, tables: str) -> DataFrame:
     return tr.traffic_source_views(_requests(spark, tables), _products(spark, tables))
 
 
+def crawler_visitors(spark: SparkSession, tables: str) -> DataFrame:
+    """Cookie visitors with a bot user agent or covering 20% of the catalog."""
+    return tr.crawler_visitors(_requests(spark, tables), _products(spark, tables))
+
+
 def fill_anonymous_visitors(spark: SparkSession, tables: str) -> DataFrame:
     """Every request with a visitor id."""
     return req.fill_anonymous(_requests(spark, tables)).select("request_id", "visitor")
@@ -155,6 +160,7 @@ JOBS = (
     "visitor_activity_quantiles",
     "approx_top_products",
     "traffic_source_views",
+    "crawler_visitors",
     "fill_anonymous_visitors",
     "enrich_views",
     "unknown_product_requests",
