@@ -68,3 +68,20 @@ def test_fail_mode_stops_at_a_short_line(spark):
     bad = bind_install_lines(_lines(spark, ["1~a~b~c", "2~a"]))
     with pytest.raises(Exception, match="line 1 has 2 fields"):
         accepted(bad, INSTALL_FIELDS, on_error="fail").collect()
+
+
+def test_raw_text_logs_keep_line_order_and_carriage_returns(spark):
+    import os
+    from pulsegrid.operators.installs import INSTALL_FIELDS
+    from pulsegrid.session import scratch_path
+    from pulsegrid.sources.lines import accepted, read_log_files
+    folder = scratch_path(spark, "raw-logs")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    os.makedirs(local)
+    # Made-up install log lines for the test, with a BOM and CRLF endings.
+    with open(os.path.join(local, "a.log"), "wb") as fh:
+        fh.write("﻿1~Maps~m.x~1\r\n2~Maps~m.x~\r\n3~short\r\n4~地图~m.y~2\n".encode("utf-8"))
+    lines = read_log_files(spark, folder)
+    got = accepted(bind_install_lines(lines), INSTALL_FIELDS).orderBy("line_id").collect()
+    assert [(r.uid, r.app_name, r.version) for r in got] == [("1", "Maps", "1"), ("2", "Maps", ""),
+                                                             ("4", "地图", "2")]
