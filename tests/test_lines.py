@@ -80,7 +80,7 @@ def test_raw_text_logs_keep_line_order_and_carriage_returns(spark):
     os.makedirs(local)
     # Made-up install log lines for the test, with a BOM and CRLF endings.
     with open(os.path.join(local, "a.log"), "wb") as fh:
-        fh.write("﻿1~Maps~m.x~1\r\n2~Maps~m.x~\r\n3~short\r\n4~地图~m.y~2\n".encode("utf-8"))
+        fh.write("\ufeff1~Maps~m.x~1\r\n2~Maps~m.x~\r\n3~short\r\n4~地图~m.y~2\n".encode("utf-8"))
     lines = read_log_files(spark, folder)
     got = accepted(bind_install_lines(lines), INSTALL_FIELDS).orderBy("line_id").collect()
     assert [(r.uid, r.app_name, r.version) for r in got] == [("1", "Maps", "1"), ("2", "Maps", ""),
