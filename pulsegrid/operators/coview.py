@@ -84,11 +84,12 @@ def class_weights(sigs: DataFrame) -> DataFrame:
 
 
 def _heavy_parts(requests: DataFrame, products: DataFrame, max_light: int):
-    """Light co-counts (checkpointed: several branches read them) and the
-    heavy-visitor signatures."""
+    """Light co-counts and heavy-visitor signatures, both checkpointed:
+    every later branch reads them, and recomputing them per branch would
+    repeat the pair counting."""
     pairs = viewer_products(requests, products)
     light, heavy = _split(pairs, max_light)
-    return light_counts(light).checkpoint(), signatures(heavy)
+    return light_counts(light).checkpoint(), signatures(heavy).checkpoint()
 
 
 def _scored_light(light_co: DataFrame, sigs: DataFrame, weights: DataFrame) -> DataFrame:
@@ -112,8 +113,8 @@ def also_viewed(requests: DataFrame, products: DataFrame, k: int = 10,
     the k-th best score in (i) cannot place and is skipped.
     """
     light_co, sigs = _heavy_parts(requests, products, max_light)
-    weights = class_weights(sigs)
-    scored = _scored_light(light_co, sigs, weights)
+    weights = class_weights(sigs).checkpoint()
+    scored = _scored_light(light_co, sigs, weights).checkpoint()
     by_score = Window.partitionBy("a").orderBy(F.col("co").desc(), F.col("b"))
     best_light = (scored.withColumn("_p", F.row_number().over(by_score))
                   .where(F.col("_p") <= k).select("a", "b", "co"))
