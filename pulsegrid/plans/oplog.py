@@ -44,7 +44,7 @@ def load_partitioned(spark: SparkSession, tables: str, name: str) -> tuple[str,
 def opcode_partition_load(spark: SparkSession, tables: str) -> DataFrame:
     """The partitioned folder read back with an all-string schema."""
     out, _ = load_partitioned(spark, tables, "opcode_partitions")
-    manifest = ops.partition_manifest(ops.read_oplog(spark, out))
+    manifest = ops.partition_paths(ops.partition_manifest(ops.read_oplog(spark, out)))
     manifest.write.parquet(out + "-manifest")
     return ops.read_oplog(spark, out)
 

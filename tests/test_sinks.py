@@ -85,3 +85,13 @@ def test_catalog_reload_replaces_the_previous_load(spark, tiny):
     index = spark.read.parquet(f"{root}/category_index")
     assert sum(r.n_products for r in index.collect()) == \
         products.where((F.col("product_id") < 5) & F.col("category").isNotNull()).count()
+
+
+def test_manifest_paths_name_the_written_directories(spark):
+    rows = [("01", "01", "421000", "05", "u1"), ("16", "", "620104", "31", "u2")]
+    df = spark.createDataFrame(rows, "bizid string, osid string, version string, business string, uid string")
+    out = scratch_path(spark, "manifest")
+    write_partitioned(df, out, oplog.PARTITION_COLUMNS)
+    manifest = oplog.partition_paths(oplog.partition_manifest(oplog.read_oplog(spark, out)))
+    for r in manifest.collect():
+        assert os.path.isdir(os.path.join(_local(out), r.path)) and r.n_rows == 1
