@@ -30,6 +30,20 @@ def view_messages(requests: DataFrame, products: DataFrame, topic: str = "views"
     return to_messages(payloads, topic, "payload", partition=0, created_col="logged_at")
 
 
+def _ordered_kafka_batch(kafka_out: Mapping[str, str]):
+    """Publish one micro-batch to Kafka in log-time order.
+
+    All messages go to one topic partition, which is a single ordered log,
+    so the batch is sorted by log time and written by one task.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        (batch.orderBy("created_at").coalesce(1)
+         .select(F.col("topic"), F.col("topic_partition").alias("partition"),
+                 F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+         .write.format("kafka").options(**kafka_out).save())
+    return publish
+
+
 def start_publisher(spark: SparkSession, requests_source: str, products: DataFrame,
                     topic_folder: str, checkpoint: str, glob: str | None = None,
                     trigger: dict | None = None, max_files: int = 1000,
@@ -38,8 +52,10 @@ def start_publisher(spark: SparkSession, requests_source: str, products: DataFra
 
     At most `max_files` new files are taken per micro-batch, in arrival
     order; `glob` narrows the folder to matching file names.  Messages go
-    to `topic_folder`, or to Kafka with `kafka_out` options.  The default
-    trigger runs every 2 seconds.
+    to `topic_folder` (a file sink: each batch committed exactly once), or
+    to Kafka with `kafka_out` options, each batch in log-time order (at
+    least once: a batch retried after a failure may publish again).  The
+    default trigger runs every 2 seconds.
     """
     reader = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", max_files)
     if glob:
@@ -47,9 +63,7 @@ def start_publisher(spark: SparkSession, requests_source: str, products: DataFra
     messages = view_messages(reader.parquet(requests_source), products)
     trigger = trigger or {"processingTime": "2 seconds"}
     if kafka_out is not None:
-        return (messages.select(F.col("topic"), F.col("topic_partition").alias("partition"),
-                                F.col("msg_key").alias("key"), F.col("payload").alias("value"))
-                .writeStream.format("kafka").options(**kafka_out)
+        return (messages.writeStream.foreachBatch(_ordered_kafka_batch(kafka_out))
                 .option("checkpointLocation", checkpoint).trigger(**trigger).start())
     return (messages.writeStream.format("parquet").outputMode("append")
             .option("path", topic_folder).option("checkpointLocation", checkpoint)
