@@ -14,6 +14,7 @@ def _lines(spark, texts):
 
 
 def test_install_keeps_trailing_empty_fields(spark):
+    # Log lines made up for the test, including malformed ones.
     rows = bind_install_lines(_lines(spark, [
         "\ufeff1~Maps~com.m~",         # BOM dropped, empty version valid
         "2~MAPS~com.m~1.0\r",           # one trailing CR dropped

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pulsegrid.operators import messages as ops
 
 
+# Every sender and text in these tests is made up.
 def _msgs(spark, rows):
     return spark.createDataFrame(rows, "line_id bigint, sender string, text string")
 

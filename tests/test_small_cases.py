@@ -53,6 +53,7 @@ def test_issue_timeline(spark):
 
 
 def test_message_signatures(spark):
+    # Sender numbers and texts made up for the test.
     texts = [("k1", "b"), ("k1", "a"), ("k1", "b"), ("k2", "a"), ("k2", "b"), ("k3", "10元"),
              ("k3", "5.5元"), ("k3", "a"), ("k4", "元")]
     msgs = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(texts)],
