@@ -39,6 +39,11 @@ class StatsStreamPaths:
     control: str          # end-of-stream marker
 
 
+def _ensure_control(spark: SparkSession, control: str) -> None:
+    """Create the control folder (empty) so its stream can start."""
+    spark.createDataFrame([], "created_at timestamp").write.mode("ignore").parquet(f"{control}/empty")
+
+
 def _with_control(spark: SparkSession, events: DataFrame, control: str) -> DataFrame:
     marker_schema = "created_at timestamp"
     markers = (spark.readStream.schema(marker_schema)
@@ -101,6 +106,7 @@ def start_stats_stream(spark: SparkSession, paths: StatsStreamPaths,
     feed's interval).
     """
     trigger = trigger or {"processingTime": "2 seconds"}
+    _ensure_control(spark, paths.control)
     if kafka_in is not None:
         source = read_topics(spark, topic, kafka=kafka_in, stream=True)
     else:
@@ -134,8 +140,6 @@ def replay_stats(spark: SparkSession, paths: StatsStreamPaths, window: str = DEF
                  lateness: str = "1 day", close: bool = True, glob: str | None = None) -> None:
     """Process everything in the topic folder, then (if `close`) close all
     intervals.  Safe to rerun: progress resumes from the checkpoint."""
-    spark.createDataFrame([], "created_at timestamp").write.mode("ignore").parquet(
-        f"{paths.control}/empty")
     for q in start_stats_stream(spark, paths, window, lateness, trigger={"availableNow": True},
                                     glob=glob):
         q.awaitTermination()
