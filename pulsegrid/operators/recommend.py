@@ -27,6 +27,7 @@ def dense_ids(df: DataFrame, col: str, id_col: str, buckets: int = 64) -> DataFr
     sizes = values.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_b", F.coalesce(F.sum("_n").over(
         Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_o"))
+    # offsets has one row per bucket, a bound fixed by `buckets`.
     return (local.join(F.broadcast(offsets), "_b")
             .select(col, (F.col("_o") + F.col("_i")).cast("int").alias(id_col)))
 
