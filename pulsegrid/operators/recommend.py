@@ -15,7 +15,7 @@ from pulsegrid.functions.keys import catalog_key
 from pulsegrid.operators.dimension import checked_broadcast
 
 
-def dense_ids(df: DataFrame, col: str, id_col: str, buckets: int = 64) -> DataFrame:
+def dense_ids(df: DataFrame, col: str, id_col: str, buckets: int = 1024) -> DataFrame:
     """Number the distinct values of `col` 0..n-1 without a global sort.
 
     Values are hashed into `buckets`; each bucket numbers its own values,
