@@ -14,9 +14,11 @@ from pulsegrid.sources.tables import read_table
 from pulsegrid.streaming.publish import start_publisher
 from pulsegrid.streaming.stats import StatsStreamPaths, replay_stats
 
+# Topics the reader subscribes to, space-separated.
 READ_TOPICS = "views views-canary"
 # The topic log's file within the tables folder, for streaming reads.
 TOPIC_FILE = "view_topic_log.parquet"
+# The replay: topic, partition, and the offset after which to read.
 REPLAY_TOPIC, REPLAY_PARTITION, REPLAY_AFTER = "views", 0, 1199
 
 
