@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.operators.views import DEFAULT_WINDOW, decode_views, format_stats
+from pulsegrid.operators.views import DEFAULT_WINDOW, MARKER, decode_views, format_stats, stats_feed
 from pulsegrid.sources.topics import TOPIC_LOG_SCHEMA, read_topics, to_messages
 
 # Far past any event: moves the watermark beyond every open interval.
@@ -50,30 +50,19 @@ def _with_control(spark: SparkSession, events: DataFrame, control: str) -> DataF
                .option("recursiveFileLookup", "true").parquet(control)
                .select("created_at", F.lit(None).cast("string").alias("user"),
                        F.lit(None).cast("string").alias("category"),
-                       F.lit(True).alias("_marker")))
+                       F.lit(True).alias(MARKER)))
     return events.select("created_at", "user", "category",
-                         F.lit(False).alias("_marker")).unionByName(markers)
+                         F.lit(False).alias(MARKER)).unionByName(markers)
 
 
 def streaming_stats_feed(events: DataFrame, window: str = DEFAULT_WINDOW,
                          lateness: str = "1 day") -> DataFrame:
     """Feed rows (window_start, category, metric, value) from an event stream.
 
-    `events` needs created_at, user, category and the boolean `_marker`.
-    Marker rows move the watermark but are never reported.  The marker
-    flag is carried as an aggregate, not a grouping key, so the final
-    filter cannot be pushed below the watermark and drop the marker
-    before it is seen.
+    `events` needs created_at, user, category and the boolean `_marker`;
+    marker rows move the watermark but are never reported.
     """
-    per_user = (events.withWatermark("created_at", lateness)
-                .groupBy(F.window("created_at", window).alias("w"), "category", "user")
-                .agg(F.count(F.lit(1)).alias("n"), F.max("_marker").alias("_marker")))
-    per_category = (per_user.groupBy("w", "category")
-                    .agg(F.sum("n").alias("PV"), F.count(F.lit(1)).alias("UV"),
-                         F.max("_marker").alias("_marker")))
-    both = (per_category.where(~F.col("_marker"))
-            .select(F.col("w.start").alias("window_start"), "category", "PV", "UV"))
-    return both.unpivot(["window_start", "category"], ["PV", "UV"], "metric", "value")
+    return stats_feed(events, window, watermark=lateness)
 
 
 def _topic_sink(df: DataFrame, folder: str, checkpoint: str, trigger: dict,
