@@ -21,12 +21,15 @@ REJECTED = "rejected"
 
 def bind_fields(lines: DataFrame, sep: str, names: Sequence[str],
                 keep_trailing_empty: bool = True, line_col: str = "line",
-                carry: Sequence[str] = ("line_id", "source_file")) -> DataFrame:
-    """Split each line and bind its first fields to `names`.
+                carry: Sequence[str] = ("line_id", "source_file"),
+                positions: Sequence[int] | None = None) -> DataFrame:
+    """Split each line and bind fields to `names`.
 
-    Returns `carry` columns, the bound fields (null when the line is
-    short), `n_fields` and `outcome` ('accepted' when the line has at
-    least len(names) fields, else 'rejected').  Extra fields are ignored.
+    Field i (from 0) is bound to names[i], or to the positions given in
+    `positions` (e.g. (0, 2) to skip a middle field).  Returns `carry`
+    columns, the bound fields (null when the line is short), `n_fields`
+    and `outcome` ('accepted' when the line reaches the last bound
+    position, else 'rejected').  Extra fields are ignored.
 
     The record is built once per line behind a one-row generator, so
     later filters on its fields are not rewritten into repeated splits
@@ -34,11 +37,14 @@ def bind_fields(lines: DataFrame, sep: str, names: Sequence[str],
     """
     text = clean_line(F.col(line_col))
     fields = split_keep(text, sep) if keep_trailing_empty else split_drop_trailing(text, sep)
+    positions = list(positions) if positions is not None else list(range(len(names)))
+    if len(positions) != len(names):
+        raise ValueError("one position per name")
     split = lines.select(*carry, fields.alias("_fields"))
     n_fields = F.size("_fields")
-    ok = n_fields >= len(names)
+    ok = n_fields >= max(positions) + 1
     record = F.struct(
-        *[F.when(ok, F.col("_fields")[i]).alias(name) for i, name in enumerate(names)],
+        *[F.when(ok, F.col("_fields")[i]).alias(name) for i, name in zip(positions, names)],
         n_fields.alias("n_fields"),
         F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome"))
     return split.select(*carry, F.inline(F.array(record)))

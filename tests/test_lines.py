@@ -86,3 +86,11 @@ def test_raw_text_logs_keep_line_order_and_carriage_returns(spark):
     got = accepted(bind_install_lines(lines), INSTALL_FIELDS).orderBy("line_id").collect()
     assert [(r.uid, r.app_name, r.version) for r in got] == [("1", "Maps", "1"), ("2", "Maps", ""),
                                                              ("4", "地图", "2")]
+
+
+def test_bind_chosen_positions(spark):
+    from pulsegrid.sources.lines import bind_fields
+    rows = bind_fields(_lines(spark, ["95~2026-03-02~hello", "96~-"]), "~", ("sender", "text"),
+                       positions=(0, 2)).orderBy("line_id").collect()
+    assert (rows[0].sender, rows[0].text, rows[0].outcome) == ("95", "hello", "accepted")
+    assert rows[1].outcome == "rejected" and rows[1].n_fields == 2
