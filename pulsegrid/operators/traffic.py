@@ -21,16 +21,17 @@ SESSION_GAP_SECONDS = 30 * 60
 
 
 def catalog_views(requests: DataFrame, products: DataFrame,
-                  product_columns: tuple[str, ...] = ("category",)) -> DataFrame:
+                  product_columns: tuple[str, ...] = ("category",),
+                  request_columns: tuple[str, ...] = ()) -> DataFrame:
     """Distinct requests that name a catalog product, with `visitor`.
 
-    Returns request_id, ts, uid, visitor, product_id (bigint) and the
-    requested catalog columns.
+    Returns request_id, ts, uid, visitor, product_id (bigint), any extra
+    `request_columns` and the requested catalog columns.
     """
-    keyed = (requests.select("request_id", "ts", "uid",
+    keyed = (requests.select("request_id", "ts", "uid", *request_columns,
                              catalog_key(F.col("product_id")).alias("product_id"))
              .where(F.col("product_id").isNotNull()))
-    views = distinct_requests(keyed, "ts", "uid", "product_id")
+    views = distinct_requests(keyed, "ts", "uid", *request_columns, "product_id")
     catalog = checked_broadcast(products.select("product_id", *product_columns))
     return (views.join(catalog, "product_id")
             .withColumn("visitor", visitor_id(F.col("uid"), F.col("request_id"))))
@@ -219,12 +220,7 @@ def traffic_source_views(requests: DataFrame, products: DataFrame) -> DataFrame:
     Counts the same views as the daily category report (distinct
     requests naming a catalog product), split by the referrer's source.
     """
-    keyed = (requests.select("request_id", "ts", "uid", "referrer",
-                             catalog_key(F.col("product_id")).alias("product_id"))
-             .where(F.col("product_id").isNotNull()))
-    views = (distinct_requests(keyed, "ts", "uid", "referrer", "product_id")
-             .join(checked_broadcast(products.select("product_id", "category")), "product_id")
-             .withColumn("visitor", visitor_id(F.col("uid"), F.col("request_id"))))
+    views = catalog_views(requests, products, request_columns=("referrer",))
     return (views.groupBy(utc_date(F.col("ts")).alias("view_date"),
                           traffic_source(F.col("referrer")).alias("source"), "category")
             .agg(F.count(F.lit(1)).alias("pv"), F.count_distinct("visitor").alias("uv")))
