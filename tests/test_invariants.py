@@ -62,3 +62,11 @@ def test_no_plan_evaluates_python(spark, tiny):
             continue
         plan = job(spark, tiny)._jdf.queryExecution().executedPlan().toString()
         assert not any(node in plan for node in PYTHON_NODES), name
+
+
+def test_joined_texts_do_not_depend_on_input_partitioning(spark, odd):
+    from pulsegrid.operators import messages
+    parsed = messages.parse_messages(read_table(spark, odd, "message_lines"))
+    one = messages.joined_texts(parsed.coalesce(1), block=8)
+    many = messages.joined_texts(parsed.repartition(11, "text"), block=8)
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
