@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import repeats
+from pulsegrid.llm import repeats, simhash
 from pulsegrid.sources.tables import read_table
 
 
@@ -17,3 +17,9 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """Words each document keeps once passages of earlier documents are removed."""
     kept = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash of each document and the smallest id among its near copies."""
+    found = simhash.near_copies(read_table(spark, tables_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -87,7 +87,9 @@ def _exchange(df: DataFrame, grams: Callable[[pa.RecordBatch], Iterator[tuple]],
     width in which hashes are sent; their bucket comes from the upper bits.
     """
     def send(owner: np.ndarray, key: np.ndarray, bucket: np.ndarray, found: bool) -> pa.RecordBatch:
-        ids, owners, keys = _packed((bucket % np.uint64(buckets)).astype(np.int32), owner, key.astype(kind))
+        order = np.argsort(owner, kind="stable")  # equal owners side by side compress well
+        bucket = (bucket[order] % np.uint64(buckets)).astype(np.int32)
+        ids, owners, keys = _packed(bucket, owner[order], key[order].astype(kind))
         return pa.RecordBatch.from_arrays([ids, pa.array([found] * len(ids), pa.bool_()), owners, keys],
                                           ["bucket", "found", "owners", "keys"])
 
