@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import repeats, simhash
+from pulsegrid.llm import decontaminate, repeats, simhash
 from pulsegrid.sources.tables import read_table
 
 
@@ -23,3 +23,10 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SimHash of each document and the smallest id among its near copies."""
     found = simhash.near_copies(read_table(spark, tables_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the edits between the two."""
+    leaks = decontaminate.find_leaks(read_table(spark, tables_dir, "documents"),
+                                     read_table(spark, tables_dir, "benchmark"))
+    return leaks.withColumnRenamed("found_item", "item_id")
