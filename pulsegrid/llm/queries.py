@@ -6,10 +6,10 @@ and files reduced to counts and digests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import decontaminate, repeats, simhash
+from pulsegrid.llm import decontaminate, language, quality_model, quality_rules, repeats, simhash
 from pulsegrid.sources.tables import read_table
 
 
@@ -30,3 +30,35 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     leaks = decontaminate.find_leaks(read_table(spark, tables_dir, "documents"),
                                      read_table(spark, tables_dir, "benchmark"))
     return leaks.withColumnRenamed("found_item", "item_id")
+
+
+def _remainder(divisor: int) -> Column:
+    """Deals documents into fixed parts by their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned quality score of every document; a third is held out of training."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), _remainder(3) == 1
+    model = quality_model.fit_quality_model(docs, read_table(spark, tables_dir, "labels"), use=~held_out)
+    scored = quality_model.score_quality(docs.select("doc_id", "text"), model, out_col="score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; a fifth is held out of training."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), _remainder(5) == 0
+    model = language.fit_language_model(docs.where(~held_out))
+    found = language.identify_language(docs.select("doc_id", "text"), model, score_col="score")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the quality rules measure in each document, and whether it is kept."""
+    measures = quality_rules.measure(read_table(spark, tables_dir, "documents")).checkpoint()
+    judged = quality_rules.judge(measures)
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & (F.col("good_chance") >= 0.5)).alias("kept"),
+                         "good_chance")

@@ -50,13 +50,30 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end; spans are in order."""
+    out = np.empty(len(starts), dtype=np.uint64)
+    a = 0
+    while a < len(out):
+        b = max(a + 1, int(np.searchsorted(starts, starts[a] + SEGMENT)) - 1)
+        low, high = int(starts[a]), int(ends[b - 1])
+        power, inverse = _powers(1 << max(SEGMENT, high - low + 1).bit_length())
+        sums = np.zeros(high - low + 1, dtype=np.uint64)
+        np.cumsum(_CODES[data[low:high]] * power[:high - low], out=sums[1:])
+        start = starts[a:b] - low
+        out[a:b] = (sums[ends[a:b] - low] - sums[start]) * inverse[start]
+        a = b
+    return mix(out)
+
+
 @dataclass
 class Words:
     """The words of some consecutive rows of a column."""
 
     first: int            # the column's row that is row 0 here
     rows: int
-    data: np.ndarray      # the texts' bytes, each text followed by a space
+    raw: np.ndarray       # the texts' bytes, each text followed by a space
+    data: np.ndarray      # the same with folded bytes
     text_ends: np.ndarray  # where in data each text and its space end
     starts: np.ndarray    # first byte of each word
     ends: np.ndarray      # byte after each word, always a separator
@@ -77,18 +94,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        out = np.empty(len(self.starts), dtype=np.uint64)
-        a = 0
-        while a < len(out):
-            b = max(a + 1, int(np.searchsorted(self.starts, self.starts[a] + SEGMENT)) - 1)
-            low, high = int(self.starts[a]), int(self.ends[b - 1])
-            power, inverse = _powers(1 << max(SEGMENT, high - low + 1).bit_length())
-            sums = np.zeros(high - low + 1, dtype=np.uint64)
-            np.cumsum(_CODES[self.data[low:high]] * power[:high - low], out=sums[1:])
-            start = self.starts[a:b] - low
-            out[a:b] = (sums[self.ends[a:b] - low] - sums[start]) * inverse[start]
-            a = b
-        return mix(out)
+        return span_hashes(self.data, self.starts, self.ends)
 
     def joined(self, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Kept words with one space after each, and where every row ends."""
@@ -133,9 +139,10 @@ def text_blocks(column: pa.Array, fold: np.ndarray = PLAIN,
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + block_bytes, side="right")) - 1)
-        part = fold[whole[ends[first]:ends[last]]]
+        raw = whole[ends[first]:ends[last]]
+        part = fold[raw]
         word = part != SPACE
         before = np.concatenate([[False], word[:-1]])
-        yield Words(first, last - first, part, ends[first + 1:last + 1] - ends[first],
+        yield Words(first, last - first, raw, part, ends[first + 1:last + 1] - ends[first],
                     np.flatnonzero(word & ~before), np.flatnonzero(before & ~word))
         first = last
