@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import decontaminate, language, quality_model, quality_rules, repeats, simhash
+from pulsegrid.llm import (decontaminate, language, mixture, quality_model, quality_rules, repeats, secrets,
+                           sharding, simhash)
 from pulsegrid.sources.tables import read_table
 
+SHARDS = [f"shard-{k:02d}" for k in range(64)]
+
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words each document keeps once passages of earlier documents are removed."""
@@ -62,3 +65,43 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & (F.col("good_chance") >= 0.5)).alias("kept"),
                          "good_chance")
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words the training mix takes of every document."""
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "source", mixture.word_count(F.col("text")).alias("size"))
+    return (mixture.mix_sources(weighted_by_label(docs, read_table(spark, tables_dir, "labels")),
+                                quality_col="weight")
+            .select("doc_id", "size", "source_size", "target", "taken"))
+
+
+def weighted_by_label(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents labelled good weigh 2, those labelled bad a half, others 1."""
+    good = labels.groupBy("doc_id").agg(F.max("quality").alias("_good"))
+    weight = F.when(F.col("_good") == 1, 2.0).when(F.col("_good") == 0, 0.5).otherwise(1.0)
+    return docs.join(good, "doc_id", "left").withColumn("weight", weight).drop("_good")
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with the shard that each belongs to, out of 64."""
+    return sharding.assign_shards(read_table(spark, tables_dir, "documents"), SHARDS)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets of every document: counts, places, and how many look live."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = secrets.find_secrets(docs)
+    order = F.array_position(F.array(*(F.lit(k.name) for k in secrets.BASE + secrets.PREFIXED)), F.col("kind"))
+    span = F.struct("start", order.alias("order"), "kind", "end")
+    base = [k.name for k in secrets.BASE]
+    per_text = found.groupBy("text_key").agg(
+        *(F.count_if(F.col("kind") == name).alias(f"n_{name}") for name in base),
+        F.collect_list(F.when(F.col("kind").isin(base), span)).alias("base"), F.collect_list(span).alias("all"),
+        F.count_if("live").alias("n_live"))
+    rows = docs.select("doc_id", secrets.row_key("doc_id", "text").alias("text_key"))
+    count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return rows.join(per_text, "text_key", "left").select(
+        "doc_id", *(count(f"n_{name}") for name in base),
+        F.sha2(F.coalesce(secrets.spans_text(F.col("base")), F.lit("")), 256).alias("base_sha256"),
+        F.coalesce(secrets.spans_text(F.col("all")), F.lit("")).alias("spans"), count("n_live"))
