@@ -195,3 +195,17 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     named = (classes.join(groups.withColumnRenamed("node", "rep"), "rep", "left")
              .select("fingerprint", F.coalesce("component", "rep").alias("component_id")))
     return prints.join(named, "fingerprint", "left").select(id_col, "fingerprint", "component_id")
+
+
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     shingle: int = 3, errors: int = 2) -> DataFrame:
+    """The documents, all columns unchanged, with one left of each group of near copies.
+
+    The smallest id stays.  A row without id counts as one with a very large
+    id made from its text; of rows that share an id, one stays.
+    """
+    large = F.lit(1 << 62)
+    keyed = docs.withColumn("_key", F.coalesce(F.col(id_col), large + F.pmod(F.xxhash64(text_col), large)))
+    groups = near_copies(keyed, "_key", text_col, shingle, errors)
+    first = groups.where(F.col("_key") == F.col("component_id")).select("_key").distinct()
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
