@@ -108,8 +108,8 @@ class LanguageModel:
 
 def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        lang_col: str = "lang", per_language: int = 500,
-                       longest: int = 1 << 15) -> LanguageModel:
-    """Learn from at most `per_language` labelled texts of each language.
+                       sample: int = 20_000, longest: int = 1 << 15) -> LanguageModel:
+    """Learn from at most `per_language` labelled texts of each language, `sample` in all.
 
     The sample is the same on each run.  It is taken among texts of up to
     `longest` bytes, which bounds what the driver holds; rows without text
@@ -120,9 +120,10 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = rows.where(F.col("code").isNotNull() & (F.octet_length("body") <= longest))
     rank = F.row_number().over(Window.partitionBy("code").orderBy("draw"))
     picked = rows.select("code", "draw").withColumn("place", rank).where(F.col("place") <= per_language)
-    sample = rows.join(picked.select("code", "draw").distinct(), ["code", "draw"], "left_semi")
-    sample = sample.orderBy("code", "draw").collect()
-    return LanguageModel.fit([r["body"] for r in sample], [r["code"] for r in sample])
+    # At most `sample` pairs meet the texts, so those need not be shuffled.
+    picked = picked.orderBy("place", "code", "draw").limit(sample).select("code", "draw").distinct()
+    texts = rows.join(F.broadcast(picked), ["code", "draw"], "left_semi").orderBy("code", "draw").limit(sample).collect()
+    return LanguageModel.fit([r["body"] for r in texts], [r["code"] for r in texts])
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
