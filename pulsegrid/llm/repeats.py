@@ -115,17 +115,21 @@ def _exchange(df: DataFrame, grams: Callable[[pa.RecordBatch], Iterator[tuple]],
         owner, key, _, _ = meet(_unpacked(sent["owners"], np.int64), _unpacked(sent["keys"], kind), True)
         owner = np.append(_unpacked(known["owners"], np.int64), owner)
         key = np.append(_unpacked(known["keys"], kind), key)
-        return pa.Table.from_arrays(_packed(owner, key), ["owner", "keys"])
+        home = (mix(owner.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+        return pa.Table.from_arrays(_packed(home, owner, key), ["home", "owners", "keys"])
+
+    def deliver(table: pa.Table) -> pa.Table:
+        return pa.Table.from_arrays(_packed(_unpacked(table["owners"], np.int64), _unpacked(table["keys"], kind)),
+                                    ["owner", "keys"])
 
     sent = df.mapInArrow(gather, "bucket int, found boolean, owners binary, keys binary")
-    found = sent.groupBy("bucket").applyInArrow(settle, "owner bigint, keys binary")
-    return found.groupBy("owner").agg(F.collect_list("keys").alias("keys"))
+    found = sent.groupBy("bucket").applyInArrow(settle, "home int, owners binary, keys binary")
+    return found.groupBy("home").applyInArrow(deliver, "owner bigint, keys binary")
 
 
 def _reported(batch: pa.RecordBatch, part: Words, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """(row, key) of what an exchange has found for the rows of a block."""
-    lists = batch.column("keys").slice(part.first, part.rows)
-    blobs = [b"".join(x or ()) for x in lists.to_pylist()]
+    blobs = batch.column("keys").slice(part.first, part.rows).fill_null(b"").to_pylist()
     sizes = [len(x) // np.dtype(kind).itemsize for x in blobs]
     return np.repeat(np.arange(part.rows), sizes), np.frombuffer(b"".join(blobs), dtype=kind)
 
