@@ -115,6 +115,8 @@ def _exchange(df: DataFrame, grams: Callable[[pa.RecordBatch], Iterator[tuple]],
         owner, key, _, _ = meet(_unpacked(sent["owners"], np.int64), _unpacked(sent["keys"], kind), True)
         owner = np.append(_unpacked(known["owners"], np.int64), owner)
         key = np.append(_unpacked(known["keys"], kind), key)
+        order = np.argsort(owner, kind="stable")
+        owner, key = owner[order], key[order]
         home = (mix(owner.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
         return pa.Table.from_arrays(_packed(home, owner, key), ["home", "owners", "keys"])
 
