@@ -67,11 +67,10 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     found = F.concat(*(_matches(F.col(text_col), kind) for kind in kinds))
     rows = docs.select(
         F.col(id_col).alias("id"), row_key(id_col, text_col).alias("text_key"), F.col(repo_col).alias("repo"),
-        F.col(owner_col).alias("owner"), F.explode(found).alias("m")).select("id", "text_key", "repo", "owner", "m.*")
+        F.col(owner_col).alias("owner"), F.explode(found).alias("m")).select("id", "text_key", "repo", "owner", "m.*").checkpoint()
     place = ["text_key", "kind", "place"]
     upto = Window.partitionBy("text_key", "kind").orderBy("place")
     least = F.element_at(F.create_map(*(F.lit(x) for k in kinds for x in (k.name, k.least))), F.col("kind"))
-    # Both uses below shuffle the same few candidates.
     spans = (rows.dropDuplicates(place)
              .withColumn("end", F.sum(F.col("gap") + F.col("size")).over(upto))
              .withColumn("start", F.col("end") - F.col("size"))
