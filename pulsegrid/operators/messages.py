@@ -76,10 +76,18 @@ def joined_texts(messages: DataFrame, sep: str = "~", pattern: str = MONEY_PATTE
                  F.sum("_m").alias("n_matches")))
 
 
+def money_free_messages(messages: DataFrame, pattern: str = MONEY_PATTERN) -> DataFrame:
+    """The messages of senders that never mention money.
+
+    Senders are picked by their counts, so nobody's texts are gathered only
+    to be thrown away."""
+    spenders = messages.where(money_mentions(F.col("text"), pattern) > 0).select("sender").distinct()
+    return messages.join(spenders, "sender", "left_anti")
+
+
 def money_free_senders(messages: DataFrame, pattern: str = MONEY_PATTERN) -> DataFrame:
     """Senders with no money mention in any text, with their joined texts."""
-    return (joined_texts(messages, pattern=pattern)
-            .where(F.col("n_matches") == 0)
+    return (joined_texts(money_free_messages(messages, pattern), pattern=pattern)
             .select("sender", "joined", F.col("n_matches").cast("int").alias("n_matches")))
 
 
@@ -87,30 +95,31 @@ def sender_token_sets(messages: DataFrame, pattern: str = MONEY_PATTERN) -> Data
     """The sorted set of distinct texts of each money-free sender.
 
     Empty texts after a sender's last non-empty text are ignored, as a
-    split of the joined text drops trailing empty pieces.  Work runs on
-    distinct (sender, text) pairs, which bounds each sender's row by its
+    split of the joined text drops trailing empty pieces; a single empty
+    text is a piece of its own.  Work runs on distinct (sender, text) pairs, which bounds each sender's row by its
     number of distinct texts.
     """
-    pairs = (messages.groupBy("sender", "text")
+    pairs = (money_free_messages(messages, pattern).groupBy("sender", "text")
              .agg(F.min("line_id").alias("_first"), F.max("line_id").alias("_last"),
-                  F.sum(money_mentions(F.col("text"), pattern)).alias("_m")))
+                  F.count(F.lit(1)).alias("_n")))
     empty = F.col("text") == ""
     per_sender = pairs.groupBy("sender").agg(
         F.sort_array(F.collect_list(F.when(~empty, F.col("text")))).alias("_texts"),
         F.min(F.when(empty, F.col("_first"))).alias("_first_empty"),
         F.max(F.when(~empty, F.col("_last"))).alias("_last_text"),
-        F.sum("_m").alias("_m"))
+        F.sum("_n").alias("_n"))
     # '' sorts before every other text, so prepending keeps the order.
-    tokens = F.when(F.col("_first_empty") < F.col("_last_text"),
+    alone = F.col("_last_text").isNull() & (F.col("_n") == 1)
+    tokens = F.when(alone | (F.col("_first_empty") < F.col("_last_text")),
                     F.concat(F.array(F.lit("")), F.col("_texts"))).otherwise(F.col("_texts"))
-    return per_sender.where(F.col("_m") == 0).select("sender", tokens.alias("tokens"))
+    return per_sender.select("sender", tokens.alias("tokens"))
 
 
 def tokens_from_joined(joined: Column, sep: str = "~") -> Column:
     """Sorted distinct pieces of a joined text, trailing empty pieces ignored."""
     stripped = F.regexp_replace(joined, f"(?:{sep})+\\z", "")
     pieces = F.split(stripped, sep, -1)
-    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
+    return F.when((stripped == "") & (joined != ""), F.array().cast("array<string>")).otherwise(
         F.sort_array(F.array_distinct(pieces)))
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.keys import catalog_key
-from pulsegrid.operators.dimension import checked_broadcast
 
 
 def dense_ids(df: DataFrame, col: str, id_col: str, buckets: int = 1024) -> DataFrame:
@@ -39,14 +38,23 @@ def view_feedback(requests: DataFrame, products: DataFrame) -> DataFrame:
              .select("request_id", "uid", catalog_key(F.col("product_id")).alias("product_id"))
              .where(F.col("product_id").isNotNull())
              .distinct())
-    return (keyed.join(checked_broadcast(products.select("product_id")), "product_id", "left_semi")
+    return (keyed.join(products.select("product_id"), "product_id", "left_semi")
             .groupBy("uid", "product_id").agg(F.count(F.lit(1)).alias("views")))
 
 
-def fit_recommender(feedback: DataFrame, rank: int = 8, max_iter: int = 5,
+def popular_products(feedback: DataFrame, products: DataFrame) -> DataFrame:
+    """(product_id, item): catalog products numbered from 1, most viewed first."""
+    views = feedback.groupBy("product_id").agg(F.sum("views").alias("_views"))
+    rank = F.row_number().over(Window.orderBy(F.col("_views").desc_nulls_last(), "product_id"))
+    return (products.select("product_id").join(views, "product_id", "left")
+            .select("product_id", rank.alias("item")))
+
+
+def fit_recommender(feedback: DataFrame, items: DataFrame, rank: int = 8, max_iter: int = 5,
                     reg: float = 10.0, alpha: float = 40.0, seed: int = 42):
-    """Fit implicit-feedback ALS on (user_idx, product_id, views).
+    """Fit implicit-feedback ALS on (uid, product_id, views).
 
+    `items` numbers the products, since the model takes small ids only.
     Returns (model, user index table).  The defaults were chosen on a
     held-out product per visitor: on view logs with little co-preference
     structure, strong regularisation keeps the model close to popularity
@@ -54,31 +62,30 @@ def fit_recommender(feedback: DataFrame, rank: int = 8, max_iter: int = 5,
     """
     from pyspark.ml.recommendation import ALS
     users = dense_ids(feedback, "uid", "user_idx")
-    ratings = feedback.join(users, "uid").select(
-        "user_idx", F.col("product_id").cast("int").alias("item"),
-        F.col("views").cast("float").alias("views"))
+    ratings = feedback.join(users, "uid").join(items, "product_id").select(
+        "user_idx", "item", F.col("views").cast("float").alias("views"))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True,
               userCol="user_idx", itemCol="item", ratingCol="views", seed=seed,
-              coldStartStrategy="drop", checkpointInterval=5, nonnegative=True)
+              coldStartStrategy="nan", checkpointInterval=5, nonnegative=True)
     return als.fit(ratings), users
 
 
-def recommend(model, users: DataFrame, seen: DataFrame | None = None, k: int = 10,
-              spare: int = 20) -> DataFrame:
-    """(uid, place, product_id, score): the k best products per visitor.
+def recommend(model, users: DataFrame, items: DataFrame, seen: DataFrame, k: int = 10,
+              pool: int = 12) -> DataFrame:
+    """(uid, place, product_id, score): k products that each visitor has not seen.
 
-    With `seen` (uid, product_id), products the visitor already viewed
-    are left out: the model ranks k + `spare` products, the seen ones
-    are removed by an anti join, and the best k remain.
+    The model ranks each visitor's `pool` most popular unseen products.  To
+    find them, a visitor who saw n products looks at the first pool + n, so
+    the work follows the views and every visitor gets k products, or all
+    unseen ones if those are fewer.  Products without views score 0.
     """
-    recs = model.recommendForAllUsers(k + (spare if seen is not None else 0))
-    flat = (recs.select("user_idx", F.explode("recommendations").alias("_r"))
-            .join(users, "user_idx")
-            .select("uid", F.col("_r.item").cast("bigint").alias("product_id"),
-                    F.col("_r.rating").cast("double").alias("score")))
-    if seen is not None:
-        flat = flat.join(seen.select("uid", "product_id"), ["uid", "product_id"], "left_anti")
-    place = F.row_number().over(Window.partitionBy("uid").orderBy(F.col("score").desc(),
-                                                                 F.col("product_id")))
-    return (flat.withColumn("place", place.cast("int")).where(F.col("place") <= k)
+    looked = seen.groupBy("uid").agg((F.count(F.lit(1)) + pool).cast("int").alias("_n"))
+    open_items = (looked.withColumn("item", F.explode(F.sequence(F.lit(1), F.col("_n")))).join(items, "item")
+                  .join(seen.select("uid", "product_id"), ["uid", "product_id"], "left_anti"))
+    nearest = F.row_number().over(Window.partitionBy("uid").orderBy("item"))
+    candidates = open_items.withColumn("_p", nearest).where(F.col("_p") <= pool).join(users, "uid")
+    score = F.nanvl(F.col("prediction").cast("double"), F.lit(0.0))
+    scored = model.transform(candidates).select("uid", "product_id", "item", score.alias("score"))
+    place = F.row_number().over(Window.partitionBy("uid").orderBy(F.col("score").desc(), "item"))
+    return (scored.withColumn("place", place.cast("int")).where(F.col("place") <= k)
             .select("uid", "place", "product_id", "score"))

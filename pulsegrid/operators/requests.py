@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.keys import catalog_key, visitor_id
 from pulsegrid.functions.timefmt import utc_date
-from pulsegrid.operators.dimension import checked_broadcast
 
 # Ten minutes, the delay past which a request counts as logged late.
 LATE_AFTER_MICROS = 10 * 60 * 1_000_000
@@ -42,20 +41,19 @@ def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
 
 def catalog_ids(products: DataFrame) -> DataFrame:
     """Just the id column of the catalog, for semi and anti joins."""
-    return checked_broadcast(products.select(F.col("product_id").alias("catalog_id")))
+    return products.select(F.col("product_id").alias("catalog_id"))
 
 
 def enrich_views(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Attach title, category and price to every request row that matches.
 
     An inner equi-join on the parsed id; requests whose text is not a
-    plain decimal id have a null key and drop out.  The catalog is
-    broadcast after a size check (`checked_broadcast`); beyond the bound
-    the join shuffles and adaptive execution splits a hot product's
-    partition.
+    plain decimal id have a null key and drop out.  Spark broadcasts a
+    small catalog; for a large one the join shuffles, and adaptive
+    execution splits a hot product's partition.
     """
-    catalog = checked_broadcast(products.select(F.col("product_id").alias("catalog_id"),
-                                                "title", "category", "price"))
+    catalog = products.select(F.col("product_id").alias("catalog_id"),
+                                                "title", "category", "price")
     return (fill_anonymous(with_catalog_key(requests))
             .join(catalog, "catalog_id")
             .select("request_id", "ts", "visitor",

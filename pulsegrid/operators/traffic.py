@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.keys import catalog_key, visitor_id
 from pulsegrid.functions.timefmt import utc_date, utc_hour
-from pulsegrid.operators.dimension import checked_broadcast
 from pulsegrid.operators.requests import distinct_requests
 
 # Thirty minutes of inactivity end a visitor session.
@@ -32,7 +31,7 @@ def catalog_views(requests: DataFrame, products: DataFrame,
                              catalog_key(F.col("product_id")).alias("product_id"))
              .where(F.col("product_id").isNotNull()))
     views = distinct_requests(keyed, "ts", "uid", *request_columns, "product_id")
-    catalog = checked_broadcast(products.select("product_id", *product_columns))
+    catalog = products.select("product_id", *product_columns)
     return (views.join(catalog, "product_id")
             .withColumn("visitor", visitor_id(F.col("uid"), F.col("request_id"))))
 
@@ -152,7 +151,7 @@ def heavy_products(requests: DataFrame, products: DataFrame,
     per-product counts, used as a scalar subquery.
     """
     counts = product_view_counts(requests).join(
-        checked_broadcast(products.select("product_id")), "product_id", "left_semi")
+        products.select("product_id"), "product_id", "left_semi")
     total = counts.select(F.sum("views")).scalar()
     return (counts.where(F.col("views") >= F.lit(min_share) * total)
             .select("product_id", F.col("views").cast("double").alias("views_estimate")))
@@ -244,7 +243,7 @@ def crawler_visitors(requests: DataFrame, products: DataFrame,
     per_visitor = reqs.groupBy("uid").agg(
         F.count(F.lit(1)).alias("requests"),
         F.max(F.coalesce(F.col("user_agent").rlike(BOT_AGENT), F.lit(False))).alias("bot_agent"))
-    catalog = checked_broadcast(products.select("product_id"))
+    catalog = products.select("product_id")
     viewed = (reqs.select("uid", catalog_key(F.col("product_id")).alias("product_id"))
               .where(F.col("product_id").isNotNull()).distinct()
               .join(catalog, "product_id", "left_semi")

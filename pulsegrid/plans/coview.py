@@ -23,10 +23,11 @@ def coview_product_components(spark: SparkSession, tables: str) -> DataFrame:
 
 def also_viewed_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     """Ten learned recommendations of unseen products per cookie visitor (ALS)."""
-    feedback = rec.view_feedback(read_table(spark, tables, "page_requests"),
-                                 read_table(spark, tables, "products"))
-    model, users = rec.fit_recommender(feedback)
-    return rec.recommend(model, users, seen=feedback)
+    products = read_table(spark, tables, "products")
+    feedback = rec.view_feedback(read_table(spark, tables, "page_requests"), products).checkpoint()
+    items = rec.popular_products(feedback, products).checkpoint()
+    model, users = rec.fit_recommender(feedback, items)
+    return rec.recommend(model, users, items, feedback)
 
 
 # Jobs of this module, by name.

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsegrid.operators import dictionary as ops
 from pulsegrid.session import scratch_path
-from pulsegrid.sources.lines import ACCEPTED, read_outcome, write_outcomes
+from pulsegrid.sources.lines import ACCEPTED, write_outcomes
 from pulsegrid.sources.tables import read_table
 
 
 def parse_dict_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Accepted dictionary entries; lines without a value are quarantined."""
-    path = scratch_path(spark, "dict_lines")
-    write_outcomes(ops.bind_dict_lines(read_table(spark, tables, "dict_lines")), path)
-    return read_outcome(spark, path, ACCEPTED).select("line_id", "key", "value")
+    stored = write_outcomes(ops.bind_dict_lines(read_table(spark, tables, "dict_lines")),
+                            scratch_path(spark, "dict_lines"))
+    return stored.where(F.col("outcome") == ACCEPTED).select("line_id", "key", "value")
 
 
 def dictionary_first_half_codes(spark: SparkSession, tables: str) -> DataFrame:

@@ -95,7 +95,7 @@ def validate_crash_stats(spark: SparkSession, tables: str) -> DataFrame:
         "outcome", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined")))
     out = scratch_path(spark, "crash_stats_checked")
     checked.write.partitionBy("outcome").parquet(out)
-    back = spark.read.parquet(out)
+    back = spark.read.schema(checked.schema).parquet(out)
     return back.where(F.col("outcome") == "quarantined").select("report_id", "reason")
 
 

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from pulsegrid.operators import messages as ops
 from pulsegrid.session import scratch_path
-from pulsegrid.sources.lines import ACCEPTED, read_outcome, write_outcomes
+from pulsegrid.sources.lines import ACCEPTED, write_outcomes
 from pulsegrid.sources.tables import read_table
-from pulsegrid.sources.text_files import (parse_report, parse_stage, read_lines,
-                                          write_report, write_stage)
+from pulsegrid.sources.text_files import parse_stage, read_lines, write_report, write_stage
 
 
 def _messages(spark: SparkSession, tables: str) -> DataFrame:
@@ -19,9 +18,9 @@ def _messages(spark: SparkSession, tables: str) -> DataFrame:
 
 def parse_message_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Accepted messages; short lines go to a quarantine table."""
-    path = scratch_path(spark, "message_lines")
-    write_outcomes(ops.bind_message_lines(read_table(spark, tables, "message_lines")), path)
-    return read_outcome(spark, path, ACCEPTED).select("line_id", "sender", "text")
+    stored = write_outcomes(ops.bind_message_lines(read_table(spark, tables, "message_lines")),
+                            scratch_path(spark, "message_lines"))
+    return stored.where(F.col("outcome") == ACCEPTED).select("line_id", "sender", "text")
 
 
 def sender_joined_texts(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,15 +76,13 @@ def signature_counts_from_stage(spark: SparkSession, tables: str) -> DataFrame:
 def message_signature_report(spark: SparkSession, tables: str) -> DataFrame:
     """Money-free senders per identical text set, ascending by count.
 
-    Stages the senders, and writes the report as one ordered text file;
-    returns the report read back.
+    Stages the senders, writes the report as one ordered text file, and
+    returns its counts.
     """
     export_stage(spark, tables, "signature_report_stage")
-    counts = ops.signature_counts(ops.sender_token_sets(_messages(spark, tables)))
-    out = scratch_path(spark, "signature_report")
-    write_report(counts.select("signature", "n_senders"), out, order_by=["n_senders", "signature"])
-    back = parse_report(read_lines(spark, out), ["signature", "n_senders"])
-    return back.withColumn("n_senders", F.col("n_senders").cast("bigint"))
+    counts = ops.signature_counts(ops.sender_token_sets(_messages(spark, tables))).checkpoint()
+    write_report(counts, scratch_path(spark, "signature_report"), order_by=["n_senders", "signature"])
+    return counts
 
 
 # Jobs of this module, by name.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.operators import oplog as ops
 from pulsegrid.session import scratch_path
-from pulsegrid.sources.lines import ACCEPTED, read_outcome, write_outcomes
+from pulsegrid.sources.lines import ACCEPTED, write_outcomes
 from pulsegrid.sources.partitioned import (append_partition, partition_slice,
                                            spec_violations, write_partitioned)
 from pulsegrid.sources.tables import read_table
@@ -24,9 +24,9 @@ def _opcodes(spark: SparkSession, tables: str) -> DataFrame:
 
 def parse_opcode_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Accepted operation records; short lines go to a quarantine table."""
-    path = scratch_path(spark, "opcode_lines")
-    write_outcomes(ops.bind_opcode_lines(read_table(spark, tables, "opcode_lines")), path)
-    return read_outcome(spark, path, ACCEPTED).select("line_id", *ops.OPCODE_FIELDS)
+    stored = write_outcomes(ops.bind_opcode_lines(read_table(spark, tables, "opcode_lines")),
+                            scratch_path(spark, "opcode_lines"))
+    return stored.where(F.col("outcome") == ACCEPTED).select("line_id", *ops.OPCODE_FIELDS)
 
 
 def load_partitioned(spark: SparkSession, tables: str, name: str) -> tuple[str, str]:
@@ -34,8 +34,8 @@ def load_partitioned(spark: SparkSession, tables: str, name: str) -> tuple[str,
     records out by partition values.  Returns (records folder, bound
     folder)."""
     bound = scratch_path(spark, f"{name}-bound")
-    write_outcomes(ops.bind_opcode_lines(read_table(spark, tables, "opcode_lines")), bound)
-    records = read_outcome(spark, bound, ACCEPTED).select(*ops.OPCODE_FIELDS)
+    stored = write_outcomes(ops.bind_opcode_lines(read_table(spark, tables, "opcode_lines")), bound)
+    records = stored.where(F.col("outcome") == ACCEPTED).select(*ops.OPCODE_FIELDS)
     out = scratch_path(spark, name)
     write_partitioned(records, out, ops.PARTITION_COLUMNS, mode="append")
     return out, bound

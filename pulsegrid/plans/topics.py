@@ -6,18 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.timefmt import parse_stats_time
 from pulsegrid.operators import views as ops
 from pulsegrid.session import scratch_path
 from pulsegrid.sources import topics
-from pulsegrid.sources.tables import read_table
+from pulsegrid.sources.tables import read_table, stream_path
 from pulsegrid.streaming.publish import start_publisher
 from pulsegrid.streaming.stats import StatsStreamPaths, replay_stats
 
 # Topics the reader subscribes to, space-separated.
 READ_TOPICS = "views views-canary"
-# The topic log's file within the tables folder, for streaming reads.
-TOPIC_FILE = "view_topic_log.parquet"
+# Steps in which the log reaches the watermarked job, oldest offsets first.
+REPLAY_STEPS = 8
 # The replay: topic, partition, and the offset after which to read.
 REPLAY_TOPIC, REPLAY_PARTITION, REPLAY_AFTER = "views", 0, 1199
 
@@ -39,12 +38,12 @@ def decode_view_events(spark: SparkSession, tables: str) -> DataFrame:
     """Decoded view events; undecodable messages go to a quarantine."""
     decoded = ops.decode_views(_log(spark, tables).where(F.col("topic") == "views"))
     out = scratch_path(spark, "view_events")
-    (decoded.withColumn("outcome", F.when(F.col("reject_reason").isNull(), "decoded")
-                        .otherwise("rejected"))
-     .select("topic_partition", "msg_offset", "created_at", "user", "action",
-             "product_id", "category", F.col("reject_reason").alias("reason"), "outcome")
-     .write.partitionBy("outcome").parquet(out))
-    back = spark.read.parquet(out)
+    marked = (decoded.withColumn("outcome", F.when(F.col("reject_reason").isNull(), "decoded")
+                                 .otherwise("rejected"))
+              .select("topic_partition", "msg_offset", "created_at", "user", "action",
+                      "product_id", "category", F.col("reject_reason").alias("reason"), "outcome"))
+    marked.write.partitionBy("outcome").parquet(out)
+    back = spark.read.schema(marked.schema).parquet(out)
     return (back.where(F.col("outcome") == "decoded")
             .select("topic_partition", "msg_offset", "created_at", "user", "action",
                     "product_id", "category"))
@@ -89,31 +88,33 @@ def stats_paths(spark: SparkSession, source: str) -> StatsStreamPaths:
                             checkpoint=f"{root}/checkpoint", control=f"{root}/control")
 
 
-def view_stats_stream(spark: SparkSession, tables: str, lateness: str = "1 day") -> DataFrame:
+def view_stats_stream(spark: SparkSession, tables: str, **options) -> DataFrame:
     """Replay the view topic through the streaming stats job; the stats
     topic's messages, read back."""
-    paths = stats_paths(spark, tables)
-    replay_stats(spark, paths, lateness=lateness, glob=TOPIC_FILE)
+    paths = stats_paths(spark, stream_path(tables, "view_topic_log"))
+    replay_stats(spark, paths, **options)
     stats = spark.read.schema(topics.TOPIC_LOG_SCHEMA).parquet(paths.stats)
     return stats.select(F.col("payload").cast("string").alias("message"))
 
 
-def watermarked_category_pv_uv(spark: SparkSession, tables: str) -> DataFrame:
-    """The streaming stats job with a 10-minute watermark: messages more
-    than ten minutes older than the newest seen are dropped.  Returns
-    the feed as (window_start, category, pv, uv)."""
-    paths = stats_paths(spark, tables)
-    replay_stats(spark, paths, lateness="10 minutes", glob=TOPIC_FILE)
-    stats = spark.read.schema(topics.TOPIC_LOG_SCHEMA).parquet(paths.stats)
-    text = stats.select(F.col("payload").cast("string").alias("m"))
-    # '(Mon Mar 02 00:00:02 UTC 2026,category,PV,n)'
-    pattern = r"\A\(([^,]*),(.*),(PV|UV),([0-9]+)\)\z"
-    parsed = text.select(
-        parse_stats_time(F.regexp_extract("m", pattern, 1)).alias("window_start"),
-        F.regexp_extract("m", pattern, 2).alias("category"),
-        F.regexp_extract("m", pattern, 3).alias("metric"),
-        F.regexp_extract("m", pattern, 4).cast("bigint").alias("value"))
-    return (parsed.groupBy("window_start", "category")
+def log_in_steps(log: DataFrame, folder: str, steps: int = REPLAY_STEPS) -> None:
+    """Write a topic log as a growing folder: `steps` ranges of offsets, in order."""
+    last = log.agg(F.max("msg_offset")).first()[0] or 0
+    for step in range(steps):
+        part = F.floor(F.col("msg_offset") * steps / F.lit(last + 1)) == step
+        log.where(part).write.mode("append").parquet(folder)
+
+
+def watermarked_category_pv_uv(spark: SparkSession, tables: str, lateness: str = "10 minutes") -> DataFrame:
+    """The streaming stats job on a log that arrives in steps.  Messages of
+    an interval that ended more than `lateness` before the newest message of
+    the earlier steps are dropped.  Returns (window_start, category, pv, uv)."""
+    source = scratch_path(spark, "view_log_steps")
+    log_in_steps(_log(spark, tables), source)
+    paths = stats_paths(spark, source)
+    replay_stats(spark, paths, lateness=lateness, max_files=1, rendered=False)
+    feed = spark.read.schema("window_start timestamp, category string, metric string, value bigint").parquet(paths.stats)
+    return (feed.groupBy("window_start", "category")
             .pivot("metric", ["PV", "UV"]).agg(F.first("value"))
             .withColumnRenamed("PV", "pv").withColumnRenamed("UV", "uv"))
 
@@ -122,9 +123,8 @@ def view_event_publish(spark: SparkSession, tables: str) -> DataFrame:
     """Publish matching requests as view events through the streaming
     publisher; the published messages, read back."""
     root = scratch_path(spark, "view_publish")
-    q = start_publisher(spark, tables, read_table(spark, tables, "products"),
-                        f"{root}/topic", f"{root}/checkpoint", glob="page_requests.parquet",
-                        trigger={"availableNow": True})
+    q = start_publisher(spark, stream_path(tables, "page_requests"), read_table(spark, tables, "products"),
+                        f"{root}/topic", f"{root}/checkpoint", trigger={"availableNow": True})
     q.awaitTermination()
     published = spark.read.schema(topics.TOPIC_LOG_SCHEMA).parquet(f"{root}/topic")
     return published.select("topic", "topic_partition",

@@ -76,18 +76,15 @@ def rejected(bound: DataFrame) -> DataFrame:
             .select("line_id", "source_file", "n_fields"))
 
 
-def write_outcomes(bound: DataFrame, path: str) -> None:
+def write_outcomes(bound: DataFrame, path: str) -> DataFrame:
     """Write accepted records and quarantined lines in one pass.
 
     The table is partitioned by `outcome`, so the input is scanned once
-    and readers of either side read only their own files.
+    and readers of either side read only their own files.  Returns the
+    stored table; its schema is given, since an empty one has no files.
     """
     bound.write.mode("errorifexists").partitionBy("outcome").parquet(path)
-
-
-def read_outcome(spark, path: str, outcome: str) -> DataFrame:
-    """Read one side of a table written by `write_outcomes`."""
-    return spark.read.parquet(path).where(F.col("outcome") == outcome)
+    return bound.sparkSession.read.schema(bound.schema).parquet(path)
 
 
 def read_log_files(spark, path: str) -> DataFrame:

@@ -12,3 +12,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     only the columns they use.
     """
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def stream_path(tables_dir: str, name: str) -> str:
+    """Where a file stream finds a table, be it one file or a folder of files.
+
+    A stream takes no single file, but it does take a pattern; this one
+    matches the table's own name only.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"

@@ -14,7 +14,7 @@ LINE_SEP = "\n"
 
 # A staged line: '(' key ',' joined ',' digits ')'.  The key holds no
 # comma; the joined text may.
-STAGE_LINE = r"\A\(([^,]*),(.*),([0-9]+)\)\z"
+STAGE_LINE = r"(?s)\A\(([^,]*),(.*),([0-9]+)\)\z"
 
 
 def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column],
@@ -46,7 +46,7 @@ def parse_report(lines: DataFrame, names: Sequence[str], sep: str = "\t") -> Dat
     """
     quoted = re.escape(sep)
     tail = quoted.join([f"([^{quoted}]*)"] * (len(names) - 1))
-    pattern = rf"\A(.*){quoted}{tail}\z" if len(names) > 1 else r"\A(.*)\z"
+    pattern = rf"(?s)\A(.*){quoted}{tail}\z" if len(names) > 1 else r"(?s)\A(.*)\z"
     return lines.select(*[F.regexp_extract("line", pattern, i + 1).alias(name)
                           for i, name in enumerate(names)])
 

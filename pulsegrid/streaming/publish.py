@@ -45,21 +45,19 @@ def _ordered_kafka_batch(kafka_out: Mapping[str, str]):
 
 
 def start_publisher(spark: SparkSession, requests_source: str, products: DataFrame,
-                    topic_folder: str, checkpoint: str, glob: str | None = None,
+                    topic_folder: str, checkpoint: str,
                     trigger: dict | None = None, max_files: int = 1000,
                     kafka_out: Mapping[str, str] | None = None):
     """Start the publishing stream from a folder of request files.
 
     At most `max_files` new files are taken per micro-batch, in arrival
-    order; `glob` narrows the folder to matching file names.  Messages go
+    order.  Messages go
     to `topic_folder` (a file sink: each batch committed exactly once), or
     to Kafka with `kafka_out` options, each batch in log-time order (at
     least once: a batch retried after a failure may publish again).  The
     default trigger runs every 2 seconds.
     """
     reader = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", max_files)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     messages = view_messages(reader.parquet(requests_source), products)
     trigger = trigger or {"processingTime": "2 seconds"}
     if kafka_out is not None:

@@ -27,6 +27,8 @@ from pulsegrid.sources.topics import TOPIC_LOG_SCHEMA, read_topics, to_messages
 
 # Far past any event: moves the watermark beyond every open interval.
 END_OF_STREAM = "2999-01-01 00:00:00"
+# Longer than any log: no message of a replay is late.
+WHOLE_REPLAY = "36500 days"
 
 
 @dataclass
@@ -80,7 +82,7 @@ def _topic_sink(df: DataFrame, folder: str, checkpoint: str, trigger: dict,
 def start_stats_stream(spark: SparkSession, paths: StatsStreamPaths,
                        window: str = DEFAULT_WINDOW, lateness: str = "1 day",
                        topic: str = "views", trigger: dict | None = None,
-                       glob: str | None = None, max_files: int = 1000,
+                       max_files: int = 1000, rendered: bool = True,
                        kafka_in: Mapping[str, str] | None = None,
                        kafka_out: Mapping[str, str] | None = None,
                        quarantine: bool = True):
@@ -88,9 +90,10 @@ def start_stats_stream(spark: SparkSession, paths: StatsStreamPaths,
     undecodable messages aside); returns the started queries.
 
     The topic is read from `paths.source` (at most `max_files` new files
-    per micro-batch; `glob` narrows the folder to matching names) or from
-    Kafka with `kafka_in` options.  Stats go to `paths.stats` or, with
-    `kafka_out`, to the Kafka topic 'stats', partition 0.  `trigger` is
+    per micro-batch) or from Kafka with `kafka_in` options.  Stats go to
+    `paths.stats` or, with `kafka_out`, to the Kafka topic 'stats',
+    partition 0; they are text messages, or the feed's own columns if not
+    `rendered`.  `trigger` is
     passed to `DataStreamWriter.trigger` (default: every 2 seconds, the
     feed's interval).
     """
@@ -100,13 +103,11 @@ def start_stats_stream(spark: SparkSession, paths: StatsStreamPaths,
         source = read_topics(spark, topic, kafka=kafka_in, stream=True)
     else:
         reader = spark.readStream.schema(TOPIC_LOG_SCHEMA).option("maxFilesPerTrigger", max_files)
-        if glob:
-            reader = reader.option("pathGlobFilter", glob)
         source = reader.parquet(paths.source).where(F.col("topic") == topic)
     decoded = decode_views(source)
     events = decoded.where(F.col("reject_reason").isNull())
     feed = streaming_stats_feed(_with_control(spark, events, paths.control), window, lateness)
-    messages = to_messages(format_stats(feed), "stats", "message", partition=0)
+    messages = to_messages(format_stats(feed), "stats", "message", partition=0) if rendered else feed
     started = [_topic_sink(messages, paths.stats, f"{paths.checkpoint}/stats", trigger, kafka_out)]
     if quarantine:
         rejects = (decoded.where(F.col("reject_reason").isNotNull())
@@ -126,14 +127,15 @@ def mark_end_of_stream(spark: SparkSession, control: str) -> None:
 
 
 def replay_stats(spark: SparkSession, paths: StatsStreamPaths, window: str = DEFAULT_WINDOW,
-                 lateness: str = "1 day", close: bool = True, glob: str | None = None) -> None:
+                 lateness: str = WHOLE_REPLAY, close: bool = True, **options) -> None:
     """Process everything in the topic folder, then (if `close`) close all
-    intervals.  Safe to rerun: progress resumes from the checkpoint."""
-    for q in start_stats_stream(spark, paths, window, lateness, trigger={"availableNow": True},
-                                    glob=glob):
+    intervals.  Safe to rerun: progress resumes from the checkpoint.
+
+    By default intervals stay open until the end-of-stream marker, so every
+    message counts, however late.  `options` go to `start_stats_stream`."""
+    for q in start_stats_stream(spark, paths, window, lateness, trigger={"availableNow": True}, **options):
         q.awaitTermination()
     if close:
         mark_end_of_stream(spark, paths.control)
-        for q in start_stats_stream(spark, paths, window, lateness, trigger={"availableNow": True},
-                                    glob=glob):
+        for q in start_stats_stream(spark, paths, window, lateness, trigger={"availableNow": True}, **options):
             q.awaitTermination()

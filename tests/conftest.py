@@ -10,6 +10,9 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
+# Python workers of the session find the library here.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    x for x in (str(Path(__file__).resolve().parent.parent), os.environ.get("PYTHONPATH")) if x)
 
 
 @pytest.fixture(scope="session")

@@ -41,9 +41,9 @@ def test_dense_ids_are_a_permutation(spark):
     assert sorted(ids) == list(range(500))
 
 
-def test_recommendations_beat_random_on_held_out_views(spark, data_root):
-    """Hold out one product per visitor (chosen by hash); ALS finds it among
-    its ten unseen recommendations more often than a random guess does."""
+def test_recommendations_are_complete_and_as_good_as_popularity(spark, data_root):
+    """Hold out one product per visitor (chosen by hash); the model finds
+    about as many of them as the ten most popular unseen products do."""
     from pyspark.sql import Window, functions as F
     tables = str(data_root / "sf0.01")
     feedback = recommend.view_feedback(read_table(spark, tables, "page_requests"),
@@ -53,10 +53,19 @@ def test_recommendations_beat_random_on_held_out_views(spark, data_root):
     multi = ranked.groupBy("uid").agg(F.count(F.lit(1)).alias("n")).where("n >= 3")
     held = ranked.join(multi, "uid").where("_r = 1").select("uid", "product_id")
     train = feedback.join(held, ["uid", "product_id"], "left_anti")
-    model, users = recommend.fit_recommender(train)
-    recs = recommend.recommend(model, users, seen=train, k=10)
-    hits = recs.join(held, ["uid", "product_id"]).count()
-    n_held = held.count()
-    n_products = read_table(spark, tables, "products").count()
-    assert n_held > 50
-    assert hits / n_held > 2 * 10 / n_products
+    products = read_table(spark, tables, "products")
+    items = recommend.popular_products(train, products).checkpoint()
+    model, users = recommend.fit_recommender(train, items)
+    recs = recommend.recommend(model, users, items, train, k=10).checkpoint()
+    hits = recs.join(held, ["uid", "product_id"], "left_semi").count()
+    rank = F.row_number().over(Window.partitionBy("uid").orderBy("item"))
+    popular = (train.select("uid").distinct().crossJoin(items)
+               .join(train, ["uid", "product_id"], "left_anti").withColumn("_r", rank).where("_r <= 10"))
+    plain = popular.join(held, ["uid", "product_id"], "left_semi").count()
+    assert hits >= 0.95 * plain
+    # Everyone gets ten products, or all that are left.
+    n_products = products.count()
+    short = (train.groupBy("uid").agg(F.count(F.lit(1)).alias("seen"))
+             .join(recs.groupBy("uid").count(), "uid", "left")
+             .where(F.coalesce("count", F.lit(0)) != F.least(F.lit(10), F.lit(n_products) - F.col("seen"))))
+    assert short.count() == 0

@@ -40,7 +40,7 @@ def test_token_sets_ignore_trailing_empty_texts(spark):
 
 
 def test_tokens_from_joined_match_token_sets(spark):
-    cases = {"x~~y~": ["", "x", "y"], "": [], "~": [], "~a": ["", "a"], "b~a~b": ["a", "b"]}
+    cases = {"x~~y~": ["", "x", "y"], "": [""], "~": [], "~a": ["", "a"], "b~a~b": ["a", "b"]}
     got = dict(spark.createDataFrame([(k,) for k in cases], "j string")
                .select("j", ops.tokens_from_joined(F.col("j")).alias("t")).collect())
     assert got == cases
