@@ -57,10 +57,10 @@ def walk_keys(words: np.ndarray, tables: int = TABLES) -> Iterator[tuple[np.ndar
 class ItemIndex:
     """Items as word hashes, and the walks that start in them by key."""
 
-    def __init__(self, ids: list, texts: list, tables: int):
-        self.ids, self.words = [], []
+    def __init__(self, ids: pa.Array, texts: pa.Array, tables: int):
+        self.words, places = [], []
         keys, items, offsets = [], [], []
-        for part in text_blocks(pa.array(texts, pa.string()), FOLD):
+        for part in text_blocks(texts, FOLD):
             words, bounds = part.hashes(), part.bounds
             for r in range(part.rows):
                 whole = words[bounds[r]:bounds[r + 1]]
@@ -70,9 +70,10 @@ class ItemIndex:
                         inside = np.flatnonzero(end < len(piece))
                         keys.append(key[inside])
                         offsets.append(inside)
-                        items.append(np.full(len(inside), len(self.ids)))
-                    self.ids.append(ids[part.first + r])
+                        items.append(np.full(len(inside), len(self.words)))
+                    places.append(part.first + r)
                     self.words.append(piece)
+        self.ids = ids.take(pa.array(places, pa.int64()))
         join = lambda parts, kind: np.concatenate([np.empty(0, dtype=kind), *parts]).astype(kind)
         order = np.argsort(join(keys, np.uint64), kind="stable")
         self.keys = join(keys, np.uint64)[order]
@@ -140,8 +141,8 @@ def _indexes(items: DataFrame, id_col: str, text_col: str, tables: int, block_by
     rows = items.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")).where(F.col("body").isNotNull())
     blocks = (rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // block_bytes + 1
     for block in range(blocks):
-        part = rows.where(F.pmod(F.xxhash64("body"), F.lit(blocks)) == block).orderBy("id", "body").collect()
-        yield ItemIndex([r["id"] for r in part], [r["body"] for r in part], tables)
+        part = rows.where(F.pmod(F.xxhash64("body"), F.lit(blocks)) == block).orderBy("id", "body").toArrow()
+        yield ItemIndex(part["id"].combine_chunks(), part["body"].combine_chunks(), tables)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -163,14 +164,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     def search(index: ItemIndex) -> Callable:
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            names = pa.array(index.ids)
             for batch in batches:
                 for part in text_blocks(batch.column("body"), FOLD, 1 << 18):
                     row, item, edits = _leaks(part, index, max_edits)
                     if len(row):
                         sizes = np.array([len(x) for x in index.words])[item]
                         yield pa.RecordBatch.from_arrays(
-                            [batch.column("id").take(pa.array(part.first + row)), names.take(pa.array(item)),
+                            [batch.column("id").take(pa.array(part.first + row)), index.ids.take(pa.array(item)),
                              pa.array(edits.astype(np.int64)), pa.array(1 - edits / sizes)],
                             ["id", "item", "edits", "similarity"])
         return found

@@ -118,11 +118,13 @@ def rule_evidence(votes: np.ndarray, count: np.ndarray, rounds: int = 100) -> tu
     cast = (votes[:, :, None] == np.array([-1, 1])).astype(float)
     bad = votes < 0
     share = np.column_stack([~bad.any(axis=1), bad / np.maximum(bad.sum(axis=1, keepdims=True), 1)]) + 0.001
-    # Rules are presumed right, with the weight of a tenth of the documents:
-    # good ones pass every rule, and each bad kind fails its own.
+    # Rules are presumed right, with the weight of half the documents: good
+    # ones pass every rule, and each bad kind fails its own.  A tenth of that
+    # weight says that a bad kind passes the other rules.
     presumed = np.ones((kinds + 1, kinds, 2))
-    presumed[0, :, 1] += 0.1 * count.sum()
-    presumed[np.arange(kinds) + 1, np.arange(kinds), 0] += 0.1 * count.sum()
+    presumed[0, :, 1] += 0.5 * count.sum()
+    presumed[1:, :, 1] += 0.05 * count.sum() * (1 - np.eye(kinds))
+    presumed[1:, :, 0] += 0.5 * count.sum() * np.eye(kinds)
     for _ in range(rounds):
         share = share / share.sum(axis=1, keepdims=True) * count[:, None]
         seen = np.einsum("pk,prv->krv", share, cast) + presumed

@@ -171,7 +171,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield ids[row[at]][known], gram[known]
 
     def candidates(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for part, ids, _ in owned(batch):
+        for part, ids, has_id in owned(batch):
             _, hit = _reported(batch, part, np.uint32)
             if len(hit):
                 row, words = part.row, part.hashes()
@@ -180,7 +180,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 hits[at + 1] = np.isin(gram.astype(np.uint32) | np.uint32(BLOCK), hit)
                 hits = np.cumsum(hits)
                 at, whole = windows(words, row, window)
-                near = hits[at + window - b + 1] > hits[at]
+                near = (hits[at + window - b + 1] > hits[at]) & has_id[row[at]]
                 yield ids[row[at[near]]], whole[near]
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
