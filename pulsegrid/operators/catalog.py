@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
@@ -42,11 +44,11 @@ def catalog_members(products: DataFrame, col: str = "category") -> DataFrame:
     return products.select(col).where(F.col(col).isNotNull()).distinct()
 
 
-def number_products(items: DataFrame, order_by: str) -> DataFrame:
-    """Give products ids 0..n-1 in `order_by` order (for catalogs without ids).
+def number_products(items: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Give products ids 0..n-1 in `order_by` order, nulls first (for catalogs without ids).
 
     One ordered window over the catalog: fine for a dimension table, not
     for fact rows.
     """
     return items.withColumn(
-        "product_id", (F.row_number().over(Window.orderBy(order_by)) - 1).cast("bigint"))
+        "product_id", (F.row_number().over(Window.orderBy(*(F.asc_nulls_first(c) for c in order_by))) - 1).cast("bigint"))

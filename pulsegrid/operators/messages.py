@@ -45,6 +45,13 @@ def money_mention_counts(messages: DataFrame, pattern: str = MONEY_PATTERN) -> D
             .agg(F.sum(money_mentions(F.col("text"), pattern)).alias("n_matches")))
 
 
+def message_templates(messages: DataFrame) -> DataFrame:
+    """Texts that differ only in their ASCII digits, as one template each."""
+    return (messages.withColumn("template", F.regexp_replace("text", "[0-9]+", "#"))
+            .groupBy("template").agg(F.count(F.lit(1)).alias("messages"), F.countDistinct("text").alias("texts"),
+                                     F.countDistinct("sender").alias("senders")))
+
+
 def _ordered_join(pairs: Column, sep: str) -> Column:
     """Join the `.v` fields of (order, v) structs in order."""
     return F.array_join(F.transform(F.sort_array(pairs), lambda p: p["v"]), sep)

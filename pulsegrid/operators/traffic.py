@@ -106,6 +106,23 @@ def known_visitor_requests(requests: DataFrame, *columns: str) -> DataFrame:
     return distinct_requests(requests.where(F.col("uid").isNotNull()), "uid", *columns)
 
 
+def weekly_retention(requests: DataFrame) -> DataFrame:
+    """How many of each week's first-time visitors come back in later weeks.
+
+    Works on distinct (visitor, Monday) pairs, so a visitor's window holds
+    one row per active week.
+    """
+    monday = F.next_day(F.date_sub(utc_date(F.col("ts")), 7), "Mon")
+    weeks = requests.where(F.col("uid").isNotNull()).select("uid", monday.alias("_week")).distinct()
+    counts = (weeks.withColumn("cohort_week", F.min("_week").over(Window.partitionBy("uid")))
+              .groupBy("cohort_week", "_week").agg(F.count(F.lit(1)).alias("visitors")))
+    # Everyone in a cohort is active in its first week.
+    size = F.first("visitors").over(Window.partitionBy("cohort_week").orderBy("_week"))
+    return (counts.withColumn("cohort_size", size)
+            .select("cohort_week", (F.date_diff("_week", "cohort_week") / 7).cast("int").alias("week_number"),
+                    "cohort_size", "visitors", (F.col("visitors") / F.col("cohort_size")).alias("retention")))
+
+
 def new_visitors_per_day(requests: DataFrame) -> DataFrame:
     """Active and first-time cookie visitors per UTC day.
 

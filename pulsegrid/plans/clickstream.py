@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsegrid.operators import catalog as cat
 from pulsegrid.operators import requests as req
 from pulsegrid.operators import traffic as tr
+from pulsegrid.operators.sql import sql_query
 from pulsegrid.operators.views import encode_views, matched_requests
 from pulsegrid.session import scratch_path
 from pulsegrid.sources.tables import read_table
 
 PRODUCT_COLUMNS = ["product_id", "title", "category", "price", "brand"]
+BRAND_INTEREST = """
+    SELECT brand, count(*) AS products, count(viewed) AS viewed_products, coalesce(sum(views), 0) AS views
+    FROM products LEFT JOIN (
+        SELECT product_id AS viewed, count(DISTINCT request_id) AS views FROM page_requests GROUP BY product_id)
+      ON viewed = CAST(product_id AS STRING)
+    WHERE price >= :min_price AND price < :max_price
+    GROUP BY brand"""
 
 
 def _requests(spark: SparkSession, tables: str) -> DataFrame:
@@ -148,8 +158,31 @@ def catalog_load(spark: SparkSession, tables: str) -> DataFrame:
     return load_catalog(_products(spark, tables), scratch_path(spark, "catalog"))
 
 
+def product_list_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Number a product list that has no ids in list order, and load it."""
+    order = ["category", "title", "price", "brand"]
+    listed = _products(spark, tables).select(*order)
+    return load_catalog(cat.number_products(listed, order), scratch_path(spark, "product_list"))
+
+
+def weekly_visitor_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Visitors of each weekly cohort that return in each later week."""
+    return tr.weekly_retention(_requests(spark, tables))
+
+
+def sql_brand_interest(spark: SparkSession, tables: str, sql: str = BRAND_INTEREST,
+                       min_price: str = "100.00", max_price: str = "500.00") -> DataFrame:
+    """Answer SQL over the catalog and the request log; by default, which
+    brands draw views within a price range."""
+    return sql_query(spark, sql, {"products": _products(spark, tables), "page_requests": _requests(spark, tables)},
+                     {"min_price": Decimal(min_price), "max_price": Decimal(max_price)})
+
+
 # Jobs of this module, by name.
 JOBS = (
+    "product_list_load",
+    "weekly_visitor_retention",
+    "sql_brand_interest",
     "daily_category_pv_uv",
     "approx_daily_category_uv",
     "hourly_product_views",

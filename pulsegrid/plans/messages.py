@@ -85,8 +85,14 @@ def message_signature_report(spark: SparkSession, tables: str) -> DataFrame:
     return counts
 
 
+def message_template_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Templates behind the messages, with how many texts and senders use them."""
+    return ops.message_templates(_messages(spark, tables))
+
+
 # Jobs of this module, by name.
 JOBS = (
+    "message_template_report",
     "parse_message_lines",
     "sender_joined_texts",
     "money_mention_counts",
