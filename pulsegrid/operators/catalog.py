@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
+from pulsegrid.operators.ordinals import positions_in_order
+
 # The stored document: null fields are omitted when written.
 DOCUMENT_SCHEMA = StructType([
     StructField("title", StringType()),
@@ -45,10 +47,5 @@ def catalog_members(products: DataFrame, col: str = "category") -> DataFrame:
 
 
 def number_products(items: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Give products ids 0..n-1 in `order_by` order, nulls first (for catalogs without ids).
-
-    One ordered window over the catalog: fine for a dimension table, not
-    for fact rows.
-    """
-    return items.withColumn(
-        "product_id", (F.row_number().over(Window.orderBy(*(F.asc_nulls_first(c) for c in order_by))) - 1).cast("bigint"))
+    """Give products ids 0..n-1 in `order_by` order, nulls first (for catalogs without ids)."""
+    return positions_in_order(items, order_by, "product_id")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsegrid.operators.ordinals import ordinals_within
+
 ROLLUP_KEYS = ("bizid", "osid", "issue", "version")
 
 
@@ -104,6 +106,25 @@ def series_json(series: DataFrame) -> DataFrame:
     return series.select("name", F.to_json(F.struct("name", "stack", "data")).alias("json"))
 
 
+def issue_release_spans(crashes: DataFrame) -> DataFrame:
+    """Unbroken runs of a product's releases in which an issue occurs.
+
+    x is the issue's place among the product's issues by name; low and high
+    (exclusive) are places among its releases, in text order.  An issue with
+    a second span was gone for at least one release and came back.
+    """
+    seen = with_issue(crashes).groupBy("bizid", "issue", "version").agg(F.sum("pv").alias("pv")).checkpoint()
+    placed = (seen.join(ordinals_within(seen, "bizid", "version", "_v"), ["bizid", "version"])
+              .join(ordinals_within(seen, "bizid", "issue", "x"), ["bizid", "issue"]))
+    # Within a run, places grow as fast as row numbers do.
+    run = F.col("_v") - F.row_number().over(Window.partitionBy("bizid", "issue").orderBy("_v"))
+    return (placed.withColumn("_run", run).groupBy("bizid", "issue", "x", "_run")
+            .agg(F.min("_v").alias("low"), (F.max("_v") + 1).alias("high"),
+                 F.min("version").alias("first_version"), F.max("version").alias("last_version"),
+                 F.sum("pv").alias("pv"))
+            .drop("_run"))
+
+
 def issue_daily_trend(crashes: DataFrame) -> DataFrame:
     """pv, uv and contributing release count per date, product and issue."""
     return (with_issue(crashes).groupBy("stat_date", "bizid", "issue")

@@ -75,6 +75,11 @@ def issue_timeline_chart(spark: SparkSession, tables: str) -> DataFrame:
     return series
 
 
+def issue_release_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Spans of releases in which each issue of a product occurs."""
+    return ops.issue_release_spans(_crashes(spark, tables))
+
+
 def issue_daily_trend(spark: SparkSession, tables: str) -> DataFrame:
     """Daily pv/uv per product and issue over all releases and systems."""
     return ops.issue_daily_trend(_crashes(spark, tables))
@@ -108,6 +113,7 @@ JOBS = (
     "issue_ordinals",
     "issue_version_cells",
     "issue_timeline_chart",
+    "issue_release_spans",
     "issue_daily_trend",
     "top_issues_per_version",
     "validate_crash_stats",

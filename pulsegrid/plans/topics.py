@@ -80,6 +80,18 @@ def topic_replay(spark: SparkSession, tables: str) -> DataFrame:
                                    REPLAY_AFTER)
 
 
+def stats_topic_replay(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the stats messages in order, then replay their topic from
+    the consumer's last position."""
+    folder = scratch_path(spark, "stats_topic")
+    order = ["window_start", "metric", "category"]
+    topics.append_in_order(ops.format_stats(ops.stats_feed(_events(spark, tables)), *order), folder, "stats",
+                           "message", order)
+    log = spark.read.schema(topics.TOPIC_LOG_SCHEMA).parquet(folder)
+    return (topics.replay_partition(log, "stats", REPLAY_PARTITION, REPLAY_AFTER)
+            .select("msg_offset", F.col("value").alias("message")))
+
+
 def stats_paths(spark: SparkSession, source: str) -> StatsStreamPaths:
     """Fresh output folders for one stats stream over `source`."""
     root = scratch_path(spark, "view_stats")
@@ -141,6 +153,7 @@ JOBS = (
     "category_stats_feed",
     "format_stats_messages",
     "topic_replay",
+    "stats_topic_replay",
     "view_stats_stream",
     "watermarked_category_pv_uv",
     "view_event_publish",

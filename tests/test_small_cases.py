@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.operators import installs, issues, messages, requests as req
 from pulsegrid.session import scratch_path
-from pulsegrid.sources.topics import TOPIC_LOG_SCHEMA
+from pulsegrid.sources.topics import TOPIC_LOG_SCHEMA, append_in_order, replay_partition
 from pulsegrid.streaming.stats import StatsStreamPaths, replay_stats
 
 
@@ -106,3 +106,34 @@ def test_stream_batches_with_a_ten_second_watermark(spark):
         got.setdefault((int(stamp.split(":")[-1].split(" ")[0]), category), {})[metric] = int(value)
     assert got == {(0, "A"): {"PV": 4, "UV": 3}, (0, "B"): {"PV": 1, "UV": 1},
                    (2, "A"): {"PV": 1, "UV": 1}, (30, "A"): {"PV": 2, "UV": 1}}
+
+
+def test_an_issue_that_comes_back_has_two_spans(spark):
+    seen = [("p", v, s) for s, versions in (("b", "123"), ("a", "1245")) for v in versions] + [("q", "4", "b"), ("p", "1", "b")]
+    crashes = spark.createDataFrame([(b, v, s, "t", 1, 1) for b, v, s in seen] + [("p", "35", None, "t", 1, 1)],
+                                    "bizid string, version string, summary string, ctype string, pv int, uv int")
+    got = sorted(tuple(r) for r in issues.issue_release_spans(crashes).collect())
+    # p's releases are 1, 2, 3, 4 and 5; the row without a summary adds none.
+    assert got == [("p", "a|t", 0, 0, 2, "1", "2", 2), ("p", "a|t", 0, 3, 5, "4", "5", 2),
+                   ("p", "b|t", 1, 0, 3, "1", "3", 4), ("q", "b|t", 0, 0, 1, "4", "4", 1)]
+
+
+def test_app_sets_hold_all_sizes_and_count_devices_once(spark):
+    # Devices 0 to 11 have x, y and z; ten more have x and an empty name.
+    lines = [f"u{k}~{app}~p~{v}" for k in range(12) for app in "xyz" for v in (1, 2)]
+    lines += [f"v{k}~{app}~p~" for k in range(10) for app in ("x", "")] + [f"~{app}~p~1" for app in "xw" * 20]
+    sets = installs.frequent_app_sets(installs.parse_installs(_lines(spark, lines)))
+    assert {tuple(r.apps): r.devices for r in sets.collect()} == {
+        ("x", "y"): 12, ("x", "z"): 12, ("y", "z"): 12, ("x", "y", "z"): 12, ("", "x"): 10}
+    assert installs.frequent_app_sets(installs.parse_installs(_lines(spark, lines[:12]))).count() == 0
+
+
+def test_written_messages_can_be_replayed_from_an_offset(spark):
+    folder = scratch_path(spark, "numbered-topic")
+    for batch in (["c", "a", "b"], [], ["a2", "z"]):
+        values = spark.createDataFrame([(t,) for t in batch], "t string").repartition(3)
+        append_in_order(values, folder, "stats", "t", ["t"])
+    log = spark.read.schema(TOPIC_LOG_SCHEMA).parquet(folder)
+    replay = lambda after: sorted((r.msg_offset, r.value) for r in replay_partition(log, "stats", 0, after).collect())
+    assert replay(2) == [(3, "a2"), (4, "z")]
+    assert replay(99) == [(0, "a"), (1, "b"), (2, "c"), (3, "a2"), (4, "z")]
