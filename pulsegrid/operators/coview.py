@@ -10,9 +10,9 @@ therefore split:
   bounded number per visitor, spread over all tasks;
 * heavy visitors emit no pairs.  Each product gets the sorted list of
   heavy visitors who saw it (its signature); products with the same
-  signature form a class, and the heavy part of co(a, b) is the size of
-  the intersection of the two signatures, computed once per pair of
-  classes.
+  signature form a class, named by its smallest product, and the heavy
+  part of co(a, b) is the size of the intersection of the two signatures,
+  computed once per pair of classes.
 
 Both parts are exact, so the sums are exact.  The cost of the heavy part
 grows with the number of distinct signatures, which stays small while
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.keys import catalog_key
-from pulsegrid.operators.ordinals import positions_within
+from pulsegrid.operators.ordinals import positions_in_order, positions_within
 
 # Visitors with more distinct products than this are handled as heavy.
 MAX_LIGHT_PRODUCTS = 1000
@@ -61,66 +61,75 @@ def light_counts(light: DataFrame) -> DataFrame:
     return half.unionByName(half.select(F.col("b").alias("a"), F.col("a").alias("b"), "light"))
 
 
-def signatures(heavy: DataFrame) -> DataFrame:
-    """(product_id, sig): the sorted heavy-visitor numbers who saw each product.
+def signature_classes(heavy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Classes of products that the same heavy visitors saw.
 
-    Heavy visitors are few, so numbering them in one ordered window is
-    cheap.
+    Returns (product_id, cls), where cls is the smallest product of the
+    class, and (cls, _h), the numbers of the class's heavy visitors.
     """
-    numbered = (heavy.select("uid").distinct()
-                .withColumn("_h", F.row_number().over(Window.orderBy("uid")).cast("int")))
-    return (heavy.join(numbered, "uid").groupBy("product_id")
-            .agg(F.sort_array(F.collect_list("_h")).alias("sig")))
-
-
-def class_weights(sigs: DataFrame) -> DataFrame:
-    """(s, t, w): w = |s ∩ t| > 0 for every pair of signature classes."""
-    classes = sigs.select("sig").distinct()
-    members = classes.select("sig", F.explode("sig").alias("_h"))
-    s = members.select(F.col("sig").alias("s"), "_h")
-    t = members.select(F.col("sig").alias("t"), "_h")
+    numbered = positions_in_order(heavy.select("uid").distinct(), ["uid"], "_h")
+    signed = (heavy.join(numbered, "uid").groupBy("product_id")
+              .agg(F.sort_array(F.collect_list("_h")).alias("_sig"))
+              .withColumn("cls", F.min("product_id").over(Window.partitionBy("_sig"))).checkpoint())
+    viewers = signed.where(F.col("product_id") == F.col("cls")).select("cls", F.explode("_sig").alias("_h"))
+    return signed.select("product_id", "cls"), viewers
+
+
+def class_weights(viewers: DataFrame) -> DataFrame:
+    """(s, t, w): how many heavy visitors two classes share, where they share any."""
+    s = viewers.select(F.col("cls").alias("s"), "_h")
+    t = viewers.select(F.col("cls").alias("t"), "_h")
     return s.join(t, "_h").groupBy("s", "t").agg(F.count(F.lit(1)).alias("w"))
 
 
-def _heavy_parts(requests: DataFrame, products: DataFrame, max_light: int):
-    """Light co-counts and heavy-visitor signatures, both checkpointed:
-    every later branch reads them, and recomputing them per branch would
-    repeat the pair counting."""
-    pairs = viewer_products(requests, products)
-    light, heavy = _split(pairs, max_light)
-    return light_counts(light).checkpoint(), signatures(heavy).checkpoint()
-
+def _parts(pairs: DataFrame, max_light: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Product classes, their weights, and the full co-visitor count (a, b, t, co)
+    of all pairs that a light visitor links, where t is the class of b.
 
-def _scored_light(light_co: DataFrame, sigs: DataFrame, weights: DataFrame) -> DataFrame:
-    sa = sigs.select(F.col("product_id").alias("a"), F.col("sig").alias("s"))
-    sb = sigs.select(F.col("product_id").alias("b"), F.col("sig").alias("t"))
-    return (light_co.join(sa, "a", "left").join(sb, "b", "left")
-            .join(weights, ["s", "t"], "left")
-            .select("a", "b", "t", (F.col("light") + F.coalesce("w", F.lit(0))).alias("co")))
+    All are checkpointed: every later branch reads them, and recomputing
+    them per branch would repeat the pair counting.
+    """
+    light, heavy = _split(pairs, max_light)
+    classes, viewers = signature_classes(heavy)
+    weights = class_weights(viewers).checkpoint()
+    of_a = classes.select(F.col("product_id").alias("a"), F.col("cls").alias("s"))
+    of_b = classes.select(F.col("product_id").alias("b"), F.col("cls").alias("t"))
+    scored = (light_counts(light).join(of_a, "a", "left").join(of_b, "b", "left")
+              .join(weights, ["s", "t"], "left")
+              .select("a", "b", "t", (F.col("light") + F.coalesce("w", F.lit(0))).alias("co")))
+    return classes, weights, scored.checkpoint()
 
 
 def also_viewed(requests: DataFrame, products: DataFrame, k: int = 10,
                 max_light: int = MAX_LIGHT_PRODUCTS) -> DataFrame:
-    """For each product, the k products with most co-visitors (ties by id).
+    """For each product, the k products with most co-visitors (ties by id)."""
+    return top_coviews(viewer_products(requests, products), k, max_light)
+
+
+def top_coviews(pairs: DataFrame, k: int = 10, max_light: int = MAX_LIGHT_PRODUCTS) -> DataFrame:
+    """The k products with most co-visitors of each product, from distinct
+    (uid, product_id) pairs.
 
     Candidates of a product a are (i) the products sharing a light
     visitor with it, scored in full, of which only its k best can rank,
     and (ii) for each signature class t sharing a heavy visitor with a,
     the first members of t by id: every member of t outside (i) scores
     the same w(s_a, t), so only the smallest ids can rank, and
-    k + 1 + |(i) ∩ t| of them are enough.  A class whose score w is below
-    the k-th best score in (i) cannot place and is skipped.
+    k + 1 + |(i) ∩ t| of them are enough.  Only the k + 1 classes with the
+    highest w, ties by smallest member, matter to a: the smallest members
+    of these outrank all members of later ones.  A class whose score w is
+    below the k-th best score in (i) cannot place and is skipped.
     """
-    light_co, sigs = _heavy_parts(requests, products, max_light)
-    weights = class_weights(sigs).checkpoint()
-    scored = _scored_light(light_co, sigs, weights).checkpoint()
+    classes, weights, scored = _parts(pairs, max_light)
     by_score = Window.partitionBy("a").orderBy(F.col("co").desc(), F.col("b"))
     best_light = (scored.withColumn("_p", F.row_number().over(by_score))
                   .where(F.col("_p") <= k).select("a", "b", "co"))
     bar = (best_light.groupBy("a").agg(F.count(F.lit(1)).alias("_m"), F.min("co").alias("_bar"))
            .where(F.col("_m") == k).select("a", "_bar"))
-    sa = sigs.select(F.col("product_id").alias("a"), F.col("sig").alias("s"))
-    reachable = (sa.join(weights, "s").join(bar, "a", "left")
+    by_weight = Window.partitionBy("s").orderBy(F.col("w").desc(), F.col("t"))
+    best_classes = weights.withColumn("_p", F.row_number().over(by_weight)).where(F.col("_p") <= k + 1).drop("_p")
+    reachable = (classes.select(F.col("product_id").alias("a"), F.col("cls").alias("s"))
+                 .join(best_classes, "s").join(bar, "a", "left")
                  .where(F.col("_bar").isNull() | (F.col("w") >= F.col("_bar"))))
     # (ii): how many members of each class t to take for product a.
     taken = (scored.where(F.col("t").isNotNull())
@@ -128,7 +137,7 @@ def also_viewed(requests: DataFrame, products: DataFrame, k: int = 10,
              .groupBy("a", "t").agg(F.count(F.lit(1)).alias("_c")))
     need = (reachable.join(taken, ["a", "t"], "left")
             .select("a", "t", "w", (F.lit(k + 1) + F.coalesce("_c", F.lit(0))).alias("_k")))
-    members = positions_within(sigs.select(F.col("sig").alias("t"), "product_id"),
+    members = positions_within(classes.select(F.col("cls").alias("t"), "product_id"),
                                ["t"], "product_id", pos_col="pos", size_col="_size")
     wanted = need.select("a", "t", "w", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("pos"))
     heads = (wanted.join(members, ["t", "pos"])
@@ -153,26 +162,14 @@ def coview_links(requests: DataFrame, products: DataFrame, min_visitors: int = 5
     edge between the two smallest members connect the same products
     without listing all pairs.
     """
-    light_co, sigs = _heavy_parts(requests, products, max_light)
-    weights = class_weights(sigs)
-    scored = _scored_light(light_co, sigs, weights)
+    classes, weights, scored = _parts(viewer_products(requests, products), max_light)
     direct = scored.where(F.col("co") >= min_visitors).select("a", "b")
-    classes = (sigs.groupBy("sig").agg(F.min("product_id").alias("_root"),
-                                       F.count(F.lit(1)).alias("_size")))
     strong = weights.where(F.col("w") >= min_visitors)
-    roots_s = classes.select(F.col("sig").alias("s"), F.col("_root").alias("_rs"),
-                             F.col("_size").alias("_ns"))
-    roots_t = classes.select(F.col("sig").alias("t"), F.col("_root").alias("_rt"))
-    strong = strong.join(roots_s, "s").join(roots_t, "t")
-    # A class is linked when it is strong with another class, or with
-    # itself and has two members or more.
-    active = (strong.where((F.col("s") != F.col("t")) | (F.col("_ns") >= 2))
-              .select(F.col("s").alias("sig")).distinct())
-    stars = (sigs.join(active, "sig").join(classes, "sig")
-             .where(F.col("product_id") != F.col("_root"))
-             .select(F.col("product_id").alias("a"), F.col("_root").alias("b")))
-    bridges = strong.where(F.col("s") != F.col("t")).select(F.col("_rs").alias("a"),
-                                                            F.col("_rt").alias("b"))
+    # A class strong with another one, or with itself, links all its members.
+    stars = (classes.join(strong.select(F.col("s").alias("cls")).distinct(), "cls", "left_semi")
+             .where(F.col("product_id") != F.col("cls"))
+             .select(F.col("product_id").alias("a"), F.col("cls").alias("b")))
+    bridges = strong.where(F.col("s") != F.col("t")).select(F.col("s").alias("a"), F.col("t").alias("b"))
     return direct.unionByName(stars).unionByName(bridges)
 
 

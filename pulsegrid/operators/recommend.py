@@ -42,6 +42,12 @@ def view_feedback(requests: DataFrame, products: DataFrame) -> DataFrame:
             .groupBy("uid", "product_id").agg(F.count(F.lit(1)).alias("views")))
 
 
+def app_feedback(views: DataFrame, products: DataFrame) -> DataFrame:
+    """(uid, product_id, views) of the app's known visitors and catalog products."""
+    return (views.where(F.col("uid").isNotNull()).join(products.select("product_id"), "product_id", "left_semi")
+            .groupBy("uid", "product_id").agg(F.count(F.lit(1)).alias("views")))
+
+
 def popular_products(feedback: DataFrame, products: DataFrame) -> DataFrame:
     """(product_id, item): catalog products numbered from 1, most viewed first."""
     views = feedback.groupBy("product_id").agg(F.sum("views").alias("_views"))
@@ -51,7 +57,7 @@ def popular_products(feedback: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def fit_recommender(feedback: DataFrame, items: DataFrame, rank: int = 8, max_iter: int = 5,
-                    reg: float = 10.0, alpha: float = 40.0, seed: int = 42):
+                    reg: float = 10.0, alpha: float = 40.0, seed: int = 42, nonnegative: bool = True):
     """Fit implicit-feedback ALS on (uid, product_id, views).
 
     `items` numbers the products, since the model takes small ids only.
@@ -66,26 +72,48 @@ def fit_recommender(feedback: DataFrame, items: DataFrame, rank: int = 8, max_it
         "user_idx", "item", F.col("views").cast("float").alias("views"))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True,
               userCol="user_idx", itemCol="item", ratingCol="views", seed=seed,
-              coldStartStrategy="nan", checkpointInterval=5, nonnegative=True)
+              coldStartStrategy="nan", checkpointInterval=5, nonnegative=nonnegative)
     return als.fit(ratings), users
 
 
-def recommend(model, users: DataFrame, items: DataFrame, seen: DataFrame, k: int = 10,
-              pool: int = 12) -> DataFrame:
-    """(uid, place, product_id, score): k products that each visitor has not seen.
+def popular_unseen(seen: DataFrame, items: DataFrame, pool: int) -> DataFrame:
+    """(uid, product_id, item): the `pool` most popular products that each visitor has not seen.
 
-    The model ranks each visitor's `pool` most popular unseen products.  To
-    find them, a visitor who saw n products looks at the first pool + n, so
-    the work follows the views and every visitor gets k products, or all
-    unseen ones if those are fewer.  Products without views score 0.
+    A visitor who saw n products looks at the first pool + n, so the work
+    follows the views and nobody comes up short while products are left.
     """
     looked = seen.groupBy("uid").agg((F.count(F.lit(1)) + pool).cast("int").alias("_n"))
     open_items = (looked.withColumn("item", F.explode(F.sequence(F.lit(1), F.col("_n")))).join(items, "item")
                   .join(seen.select("uid", "product_id"), ["uid", "product_id"], "left_anti"))
     nearest = F.row_number().over(Window.partitionBy("uid").orderBy("item"))
-    candidates = open_items.withColumn("_p", nearest).where(F.col("_p") <= pool).join(users, "uid")
+    return open_items.withColumn("_p", nearest).where(F.col("_p") <= pool).select("uid", "product_id", "item")
+
+
+def related_unseen(seen: DataFrame, items: DataFrame, also: DataFrame) -> DataFrame:
+    """(uid, product_id, item): unseen products from the also-viewed lists of what each visitor saw."""
+    listed = seen.join(also, "product_id").select("uid", F.col("also_viewed_id").alias("product_id")).distinct()
+    return (listed.join(seen.select("uid", "product_id"), ["uid", "product_id"], "left_anti")
+            .join(items, "product_id").select("uid", "product_id", "item"))
+
+
+def recommend(model, users: DataFrame, items: DataFrame, seen: DataFrame, k: int = 10,
+              pool: int = 12, also: DataFrame | None = None) -> DataFrame:
+    """(uid, place, product_id, score): k products that each visitor has not seen.
+
+    With `also`, pairs of product_id and also_viewed_id, the model ranks the
+    products related to what a visitor saw, and popular ones only fill up.
+    Without it, the model ranks each visitor's `pool` most popular unseen
+    products.  Every visitor gets k products, or all unseen ones if those
+    are fewer.  Products without views score 0.
+    """
+    candidates = popular_unseen(seen, items, pool).withColumn("_filler", F.lit(also is not None))
+    if also is not None:
+        related = related_unseen(seen, items, also).withColumn("_filler", F.lit(False))
+        candidates = (candidates.unionByName(related).groupBy("uid", "product_id", "item")
+                      .agg(F.min("_filler").alias("_filler")))
     score = F.nanvl(F.col("prediction").cast("double"), F.lit(0.0))
-    scored = model.transform(candidates).select("uid", "product_id", "item", score.alias("score"))
-    place = F.row_number().over(Window.partitionBy("uid").orderBy(F.col("score").desc(), "item"))
+    scored = model.transform(candidates.join(users, "uid")).select("uid", "product_id", "item", "_filler",
+                                                                   score.alias("score"))
+    place = F.row_number().over(Window.partitionBy("uid").orderBy("_filler", F.col("score").desc(), "item"))
     return (scored.withColumn("place", place.cast("int")).where(F.col("place") <= k)
             .select("uid", "place", "product_id", "score"))

@@ -30,9 +30,29 @@ def also_viewed_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     return rec.recommend(model, users, items, feedback)
 
 
+def app_view_recommendations(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten learned recommendations per visitor of the app, whose tastes show
+    in what they view; drawn from the also-viewed lists of their products."""
+    products = read_table(spark, tables, "products")
+    feedback = rec.app_feedback(read_table(spark, tables, "app_views"), products).checkpoint()
+    return recommend_by_taste(feedback, products)
+
+
+def recommend_by_taste(feedback: DataFrame, products: DataFrame, listed: int = 20) -> DataFrame:
+    """Recommendations from (uid, product_id, views) with co-preference in it.
+
+    `listed` products are taken from each also-viewed list.  The model's
+    settings were chosen on the last new product of each visitor."""
+    items = rec.popular_products(feedback, products).checkpoint()
+    also = ops.top_coviews(feedback.select("uid", "product_id"), listed)
+    model, users = rec.fit_recommender(feedback, items, rank=32, reg=1.0, alpha=5.0, nonnegative=False)
+    return rec.recommend(model, users, items, feedback, also=also)
+
+
 # Jobs of this module, by name.
 JOBS = (
     "also_viewed_pairs",
     "coview_product_components",
     "also_viewed_recommendations",
+    "app_view_recommendations",
 )

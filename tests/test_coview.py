@@ -69,3 +69,25 @@ def test_recommendations_are_complete_and_as_good_as_popularity(spark, data_root
              .join(recs.groupBy("uid").count(), "uid", "left")
              .where(F.coalesce("count", F.lit(0)) != F.least(F.lit(10), F.lit(n_products) - F.col("seen"))))
     assert short.count() == 0
+
+
+def test_tastes_predict_the_next_product(spark, data_root):
+    """Hold out the last new product of each app visitor; recommendations by
+    taste find far more of them than popular products do."""
+    from pyspark.sql import Window, functions as F
+    from pulsegrid.plans.coview import recommend_by_taste
+    tables = str(data_root / "sf0.1")
+    products = read_table(spark, tables, "products")
+    views = read_table(spark, tables, "app_views")
+    feedback = recommend.app_feedback(views, products)
+    newest = Window.partitionBy("uid").orderBy(F.col("first").desc())
+    held = (views.join(feedback, ["uid", "product_id"], "left_semi").groupBy("uid", "product_id")
+            .agg(F.min("view_id").alias("first")).withColumn("_r", F.row_number().over(newest))
+            .where("_r = 1").select("uid", "product_id").checkpoint())
+    train = feedback.join(held, ["uid", "product_id"], "left_anti").checkpoint()
+    recs = recommend_by_taste(train, products).checkpoint()
+    popular = recommend.popular_unseen(train, recommend.popular_products(train, products), 10)
+    hits, plain = (x.join(held, ["uid", "product_id"], "left_semi").count() for x in (recs, popular))
+    assert hits >= 2.5 * plain, (hits, plain)
+    assert recs.join(train, ["uid", "product_id"], "left_semi").count() == 0
+    assert recs.groupBy("uid").count().where("count != 10").count() == 0
