@@ -84,21 +84,30 @@ def top_products_per_category(requests: DataFrame, products: DataFrame, k: int =
 def rolling_category_uv(views: DataFrame, days: int = 7) -> DataFrame:
     """PV and UV per category over the trailing `days` days, for each day.
 
-    Views are reduced to (day, category, visitor) counts, each of which
-    is spread to the `days` days whose window contains it, then counted
-    per (day, category).  Only days on which the category itself has
-    views are reported.
+    A visitor counts from a view until `days` days later.  Days that follow
+    each other more closely merge into one run, so a visitor adds one at the
+    run's start and takes it back at its end; running sums over the few rows
+    per (category, day) then give the counts.  Only days on which the
+    category itself has views are reported.
     """
     per_visitor = (views.where(F.col("category").isNotNull())
                    .groupBy(utc_date(F.col("ts")).alias("day"), "category", "visitor")
                    .agg(F.count(F.lit(1)).alias("n")))
-    spread = per_visitor.select(
-        F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("view_date"),
-        "category", "visitor", "n")
-    rolled = (spread.groupBy("view_date", "category")
-              .agg(F.sum("n").alias("pv_7d"), F.count_distinct("visitor").alias("uv_7d")))
-    present = per_visitor.select(F.col("day").alias("view_date"), "category").distinct()
-    return rolled.join(present, ["view_date", "category"], "left_semi")
+    own_days = Window.partitionBy("category", "visitor").orderBy("day")
+    apart = lambda earlier, later: F.coalesce(F.date_diff(later, earlier) > days, F.lit(True)).cast("int")
+    marked = (per_visitor.withColumn("_starts", apart(F.lag("day").over(own_days), F.col("day")))
+              .withColumn("_ends", apart(F.col("day"), F.lead("day").over(own_days))))
+    change = lambda day, pv, uv, seen: F.struct(day.alias("view_date"), pv.alias("pv"), uv.alias("uv"),
+                                                F.lit(seen).alias("seen"))
+    changes = marked.select("category", F.inline(F.array(
+        change(F.col("day"), F.col("n"), F.col("_starts"), True),
+        change(F.date_add("day", days), -F.col("n"), -F.col("_ends"), False))))
+    daily = (changes.groupBy("category", "view_date")
+             .agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv"), F.max("seen").alias("seen")))
+    so_far = Window.partitionBy("category").orderBy("view_date").rowsBetween(Window.unboundedPreceding, 0)
+    return (daily.select("view_date", "category", F.sum("pv").over(so_far).alias("pv_7d"),
+                         F.sum("uv").over(so_far).alias("uv_7d"), "seen")
+            .where("seen").drop("seen"))
 
 
 def known_visitor_requests(requests: DataFrame, *columns: str) -> DataFrame:
