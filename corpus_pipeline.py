@@ -17,9 +17,13 @@ from pulsegrid.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a letter and those that no language claims."""
-    found = language.identify_language(docs, language.fit_language_model(docs), out_col="_lang", score_col="_score")
-    return found.where((F.col("_lang") != language.UNKNOWN) & (F.col("_score") >= 0.5)).select(*docs.columns)
+    """Drop documents without a letter and those in none of the labelled languages.
+
+    The latter's letter patterns are less than half as likely as in usual
+    texts of the language that comes nearest.
+    """
+    found = language.identify_language(docs, language.fit_language_model(docs), "text", "_lang", "_score", "_fit")
+    return found.where(F.col("_fit") >= 0.5).select(*docs.columns)
 
 
 def single_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -62,14 +62,44 @@ def train_machine(shares: np.ndarray, positive: np.ndarray, rounds: int = 100) -
     return mean / max(float(np.median(np.abs(x @ mean))), 1e-9)
 
 
+def gram_chances(total: np.ndarray, texts: int) -> np.ndarray:
+    """Logarithms of each gram's share in texts whose shares add up to `total`.
+
+    A part of the chances is dealt evenly, so that new grams have some too:
+    as much as one more text would have, and a twenty-fifth at least.
+    """
+    even = max(0.04, 1 / (texts + 1))
+    return np.log((1 - even) * total / max(texts, 1) + even / total.shape[-1])
+
+
+def usual_fit(shares: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """Gram chances of a language, how well its texts fit them, and a single gram's variance.
+
+    Each text is held against the others, as a new one would be.  The fit is
+    the lower quartile: wrong labels and groups of similar texts hardly move it.
+    """
+    shares = shares[shares.any(axis=1)]
+    total = shares.sum(axis=0, dtype=np.float64)
+    chances = gram_chances(total, len(shares))
+    fits = [float(row @ gram_chances(np.maximum(total - row, 0), len(shares) - 1)) for row in shares]
+    odds = np.exp(chances)
+    return chances, float(np.quantile(fits, 0.25)) if fits else -np.inf, float(odds @ chances ** 2 - (odds @ chances) ** 2)
+
+
 @dataclass
 class LanguageModel:
-    """One column of gram weights per machine, and what each machine picks."""
+    """One column of gram weights per machine, and what each machine picks.
+
+    `chances`, `usual` and `variance` hold what `usual_fit` finds for each language.
+    """
 
     weights: np.ndarray
     bias: np.ndarray
     families: list[str]
     languages: list[str]
+    chances: np.ndarray
+    usual: np.ndarray
+    variance: np.ndarray
 
     @classmethod
     def fit(cls, texts: list[str], codes: list[str]) -> LanguageModel:
@@ -77,17 +107,23 @@ class LanguageModel:
         shares = [counts_matrix(_features(part), 1 << BITS, part.rows)
                   for part in text_blocks(pa.array(texts, pa.string()), LETTERS)]
         shares = np.concatenate([np.empty((0, 1 << BITS), dtype=np.float32), *shares])
+        code = np.array(codes, dtype=object)
+        # A text that occurs many times would fit its own copies.
+        once = np.zeros(len(texts), dtype=bool)
+        once[list({(c, t): k for k, (c, t) in enumerate(zip(codes, texts))}.values())] = True
+        fits = [usual_fit(shares[once & (code == language)]) for language in sorted(set(codes))]
         # Rare grams weigh as much as frequent ones.
         scale = 1 / np.sqrt(shares.mean(axis=0) + 1e-6) if len(shares) else np.ones(1 << BITS, np.float32)
         shares *= scale
-        code, of = np.array(codes, dtype=object), np.array([family(c) for c in codes], dtype=object)
+        of = np.array([family(c) for c in codes], dtype=object)
         families, languages = sorted(set(of)), sorted(set(codes))
         machines = [train_machine(shares, of == f) for f in families]
         for language in languages:
             kin = of == family(language)
             machines.append(train_machine(shares[kin], code[kin] == language))
         table = np.array(machines).reshape(len(machines), -1).T if machines else np.zeros((len(scale) + 1, 0))
-        return cls(table[:-1] * np.asarray(scale)[:, None], table[-1], families, languages)
+        return cls(table[:-1] * np.asarray(scale)[:, None], table[-1], families, languages,
+                   np.array([f[0] for f in fits]), np.array([f[1] for f in fits]), np.array([f[2] for f in fits]))
 
     def predict(self, part) -> tuple[list[str], np.ndarray]:
         """The language of each row of a block and a score from 0 to 1."""
@@ -105,6 +141,25 @@ class LanguageModel:
         return ([self.languages[k] if s else UNKNOWN for k, s in zip(second, some)],
                 np.where(some, 1 / (1 + np.exp(-3 * np.clip(sure, -9, 9))), 0.0))
 
+    def fit_to(self, part, names: list[str]) -> np.ndarray:
+        """How likely each row's grams are in the named language, against its usual texts.
+
+        1 is as likely as there, 0.5 half as likely.  Three standard errors
+        are added, since a short text can be unusual by chance; its grams
+        overlap, so a third of them count.  Rows of no language have 0.
+        """
+        known = np.array([name != UNKNOWN for name in names], dtype=bool)
+        if not known.any():
+            return np.zeros(part.rows)
+        of = np.array([self.languages.index(name) if name != UNKNOWN else 0 for name in names])
+        total, count = np.zeros(part.rows), np.zeros(part.rows)
+        for row, bucket in _features(part):
+            total += np.bincount(row, weights=self.chances[of[row], bucket], minlength=part.rows)
+            count += np.bincount(row, minlength=part.rows)
+        count = np.maximum(count, 1)
+        over = total / count + 3 * np.sqrt(3 * self.variance[of] / count) - self.usual[of]
+        return np.where(known, np.exp(np.minimum(over, 0)), 0.0)
+
 
 def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        lang_col: str = "lang", per_language: int = 500,
@@ -127,24 +182,30 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
-                      out_col: str = "lang_pred", score_col: str = "lang_score") -> DataFrame:
+                      out_col: str = "lang_pred", score_col: str = "lang_score",
+                      fit_col: str | None = None) -> DataFrame:
     """The documents, all columns unchanged, with language and score added.
 
     Whole texts are read.  A null text or one without a letter is `und` with
-    score 0.  A column that already has one of the new names is replaced.
+    score 0.  The score compares the learned languages with each other; a
+    text in none of them shows in `fit_col`, if named: from 0 to 1, how
+    likely its letter patterns are against usual texts of the language found.
+    A column that already has one of the new names is replaced.
     """
-    docs = docs.drop(out_col, score_col)
+    added = [out_col, score_col, *([fit_col] if fit_col else [])]
+    docs = docs.drop(*added)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = [], []
+            names, scores, fits = [], [np.empty(0)], [np.empty(0)]
             for part in text_blocks(batch.column(text_col), LETTERS, 1 << 18):
                 name, score = model.predict(part)
                 names += name
                 scores.append(score)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(names, pa.string()), pa.array(np.concatenate([np.empty(0), *scores]))],
-                [*batch.schema.names, out_col, score_col])
+                if fit_col:
+                    fits.append(model.fit_to(part, name))
+            new = [pa.array(names, pa.string()), pa.array(np.concatenate(scores)), pa.array(np.concatenate(fits))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *new[:len(added)]], [*batch.schema.names, *added])
 
-    schema = docs.withColumn(out_col, F.lit("")).withColumn(score_col, F.lit(0.0)).schema
+    schema = docs.select("*", *(F.lit(x).alias(c) for c, x in zip(added, ("", 0.0, 0.0)))).schema
     return docs.mapInArrow(found, schema)

@@ -146,6 +146,20 @@ def test_languages_are_told_apart_on_texts_not_learned_from(spark):
     assert {r.lang_pred for r in language.identify_language(docs.limit(3), empty).collect()} == {"und"}
 
 
+def test_documents_in_no_labelled_language_leave_the_corpus(spark, tmp_path):
+    import corpus_pipeline
+    draw = random.Random(3)
+    # The letters of "nl" lie between those of its two relatives.
+    sounds = {**SOUNDS, "nl": "abcdefkö"}
+    clean = [(k, prose(draw, draw.randint(8, 60), sounds[code]), code) for k in range(300) for code in [[*sounds][k % 5]]]
+    # Texts made up for the test: a language without labels, and letters at random.
+    other = [(1000 + k, prose(draw, 60, "ghijmnprsw" if k % 2 else "abcdefghijklmnopqrstuvwxyz"), None) for k in range(60)]
+    docs = spark.createDataFrame(clean + other, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.known_languages(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == set(range(300))
+
+
 def test_quality_is_learned_and_holds_on_other_texts(spark):
     draw = random.Random(4)
     rows = [(k, prose(draw, 60) if k % 3 else " ".join(draw.choice("#$%") * 2 + w for w in prose(draw, 60).split()))
