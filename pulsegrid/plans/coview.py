@@ -22,12 +22,14 @@ def coview_product_components(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def also_viewed_recommendations(spark: SparkSession, tables: str) -> DataFrame:
-    """Ten learned recommendations of unseen products per cookie visitor (ALS)."""
+    """Ten learned recommendations of unseen products per cookie visitor (ALS),
+    drawn from the also-viewed lists of what they saw."""
     products = read_table(spark, tables, "products")
     feedback = rec.view_feedback(read_table(spark, tables, "page_requests"), products).checkpoint()
     items = rec.popular_products(feedback, products).checkpoint()
+    also = ops.top_coviews(feedback.select("uid", "product_id"), 20)
     model, users = rec.fit_recommender(feedback, items)
-    return rec.recommend(model, users, items, feedback)
+    return rec.recommend(model, users, items, feedback, also=also)
 
 
 def app_view_recommendations(spark: SparkSession, tables: str) -> DataFrame:

@@ -71,6 +71,20 @@ def test_recommendations_are_complete_and_as_good_as_popularity(spark, data_root
     assert short.count() == 0
 
 
+def test_rarely_viewed_products_reach_those_who_like_their_kind(spark, tmp_path):
+    from pulsegrid.plans.coview import also_viewed_recommendations
+    # Visits made up for the test: most visitors see products 0 to 29, a few see only 100 to 115.
+    seen = [(f"many{v}", (v + k) % 30) for v in range(60) for k in range(8)]
+    seen += [(f"few{v}", 100 + (v + k) % 16) for v in range(16) for k in range(6)]
+    spark.createDataFrame([(n, uid, str(product)) for n, (uid, product) in enumerate(seen)],
+                          "request_id bigint, uid string, product_id string").write.parquet(f"{tmp_path}/page_requests.parquet")
+    spark.createDataFrame([(k,) for k in [*range(30), *range(100, 116)]],
+                          "product_id bigint").write.parquet(f"{tmp_path}/products.parquet")
+    found = also_viewed_recommendations(spark, str(tmp_path)).where("uid like 'few%'").collect()
+    assert len(found) == 160
+    assert all(r.product_id >= 100 and (r.uid, r.product_id) not in seen for r in found)
+
+
 def test_tastes_predict_the_next_product(spark, data_root):
     """Hold out the last new product of each app visitor; recommendations by
     taste find far more of them than popular products do."""
