@@ -37,7 +37,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat, keep, cut or drop documents so that sources meet their weights."""
+    """Repeat, keep or drop whole documents so that sources meet their weights."""
     sized = docs.withColumn("_size", mixture.word_count(F.col("text")))
     weighted = weighted_by_label(sized, read_table(spark, tables_dir, "labels"))
     mixed = mixture.mix_sources(weighted, size_col="_size", quality_col="weight")

@@ -98,16 +98,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
             .select(*names, "source_size", "target", "taken"))
 
 
-def apply_mixture(mixed: DataFrame, text_col: str = "text", size_col: str = "size") -> DataFrame:
-    """One row for each time the mix takes a document, the last perhaps in part.
+def apply_mixture(mixed: DataFrame, size_col: str = "size") -> DataFrame:
+    """One row for each time the mix takes a document, always whole.
 
-    Sizes must be word counts.  A part holds the text's first words, joined
-    by single spaces.
+    The last document of a budget is taken once more or left, whichever comes
+    nearer to the target, so a source misses it by half a document at most.
     """
-    size = F.greatest(F.col(size_col), F.lit(1))
-    left = F.col("taken") - F.col("_round") * size
-    words = F.filter(F.split(text_col, r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    part = F.array_join(F.slice(words, 1, left.cast("int")), " ")
-    return (mixed.where(F.col("taken") > 0)
-            .withColumn("_round", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / size) - 1)))
-            .withColumn(text_col, F.when(left >= size, F.col(text_col)).otherwise(part)).drop("_round"))
+    times = F.round(F.col("taken") / F.greatest(F.col(size_col), F.lit(1))).cast("int")
+    return (mixed.withColumn("_times", times).where(F.col("_times") > 0)
+            .withColumn("_round", F.explode(F.sequence(F.lit(1), F.col("_times")))).drop("_times", "_round"))

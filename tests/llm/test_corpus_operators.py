@@ -196,7 +196,7 @@ def test_rules_measure_texts_and_find_junk(spark):
     assert quality_rules.judge(measures.limit(0)).count() == 0
 
 
-def test_mix_meets_targets_and_cuts_one_document(spark):
+def test_mix_meets_targets_with_whole_documents(spark):
     draw = random.Random(8)
     rows = [(k, prose(draw, draw.randint(0, 30)), draw.choice(["a", "b", "b", "b", None])) for k in range(300)]
     rows += [(1000, None, "tiny"), (1001, "x y", "tiny"), rows[7]]
@@ -213,8 +213,13 @@ def test_mix_meets_targets_and_cuts_one_document(spark):
     assert target["tiny"] == 3 * sizes["tiny"]
     assert all(abs(taken[s] - target[s]) <= 0.5 for s in target)
     assert rows_of(mixed) == rows_of(mixture.mix_sources(sized.repartition(7), buckets=16))
-    words = mixture.apply_mixture(mixed).select(F.sum(mixture.word_count(F.col("text")))).first()[0]
-    assert words == sum(taken.values())
+    largest, words = defaultdict(int), defaultdict(int)
+    for r in mixed.collect():
+        largest[r.source] = max(largest[r.source], r.size)
+    for r in mixture.apply_mixture(mixed).collect():
+        assert (r.doc_id, r.text, r.source) in rows
+        words[r.source] += len(WORD.findall(r.text))
+    assert all(abs(words[s] - taken[s]) <= largest[s] / 2 for s in taken)
     assert mixture.mix_sources(sized.limit(0)).count() == 0
 
 
