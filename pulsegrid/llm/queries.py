@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import (decontaminate, language, mixture, quality_model, quality_rules, repeats, secrets,
+from pulsegrid.llm import (decontaminate, language, mixture, periodic, quality_model, quality_rules, repeats, secrets,
                            sharding, simhash)
 from pulsegrid.sources.tables import read_table
 
@@ -105,3 +105,21 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *(count(f"n_{name}") for name in base),
         F.sha2(F.coalesce(secrets.spans_text(F.col("base")), F.lit("")), 256).alias("base_sha256"),
         F.coalesce(secrets.spans_text(F.col("all")), F.lit("")).alias("spans"), count("n_live"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document: their number, the longest one, and digests.
+
+    Of equally long runs the one that starts first counts, then the one with
+    the smaller period.
+    """
+    found = periodic.find_runs(docs.select("doc_id", "text")).drop("text")
+    # The greatest struct has the greatest length, then the smallest start and period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, -r.start, -r.period)))
+    line = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(line, "\n"), F.lit("\n"))).otherwise("")
+    return (found.withColumn("_top", longest).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("_top.col2")).alias("start"),
+        F.col("_top.length").alias("length"), (-F.col("_top.col3")).alias("period"),
+        F.floor(1000 * F.col("_top.length") / -F.col("_top.col3")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
