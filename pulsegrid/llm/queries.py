@@ -6,11 +6,14 @@ and files reduced to counts and digests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.llm import (decontaminate, language, mixture, periodic, quality_model, quality_rules, repeats, secrets,
-                           sharding, simhash)
+                           sharding, simhash, token_store)
+from pulsegrid.session import scratch_path
 from pulsegrid.sources.tables import read_table
 
 SHARDS = [f"shard-{k:02d}" for k in range(64)]
@@ -123,3 +126,16 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
         F.col("_top.length").alias("length"), (-F.col("_top.col3")).alias("period"),
         F.floor(1000 * F.col("_top.length") / -F.col("_top.col3")).alias("exponent_milli"),
         F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Write all documents as token ids and read them back: where each starts, its length and checksum.
+
+    By default the lower-casing word tokenizer of the folder TOKENIZER_DIR.
+    """
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder = scratch_path(spark, "token-files")
+    written = read_table(spark, tables_dir, "documents")
+    token_store.write_token_files(written, folder, file, end_id=2, words_apart=True)
+    rows = (token_store.read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")).checkpoint()
+    return token_store.with_starts(rows).select("doc_id", "start", F.col("n_ids").alias("n_tokens"), "ids_crc32")
