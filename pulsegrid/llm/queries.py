@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import (decontaminate, language, mixture, periodic, quality_model, quality_rules, repeats, secrets,
-                           sharding, simhash, token_store)
+from pulsegrid.llm import (decontaminate, language, mixture, periodic, prefix_trie, quality_model,
+                           quality_rules, repeats, secrets, sharding, simhash, token_store)
 from pulsegrid.session import scratch_path
 from pulsegrid.sources.tables import read_table
 
@@ -139,3 +139,12 @@ def token_files(spark: SparkSession, tables_dir: str, tokenizer_file: str | None
     token_store.write_token_files(written, folder, file, end_id=2, words_apart=True)
     rows = (token_store.read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")).checkpoint()
     return token_store.with_starts(rows).select("doc_id", "start", F.col("n_ids").alias("n_tokens"), "ids_crc32")
+
+
+def trie_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The trie of conversation prefixes with what each subtree could save, and a
+    digest of the conversations that end at each node."""
+    paths = prefix_trie.conversation_paths(turns).checkpoint()
+    ends = prefix_trie.digest_of_ids(prefix_trie.conversation_ends(paths, conversations))
+    return (prefix_trie.prefix_trie(paths, conversations).join(ends, prefix_trie.NODE, "left")
+            .withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256))).drop(*prefix_trie.NODE))
