@@ -34,6 +34,10 @@ FILE_IDS = 1 << 24
 #: Bytes of text encoded at a time, and distinct words a task remembers.
 BLOCK_BYTES = 1 << 23
 MEMO_WORDS = 1 << 20
+#: Distinct words encoded in one text, and texts encoded at a time.
+JOINED_WORDS, JOINED_TEXTS = 256, 64
+#: Stands between joined words; its id tells where the next word starts.
+MARK = "~"
 # Numbers of the seekable format: skippable frames, the seek table and its end.
 INDEX_MAGIC, TABLE_MAGIC, END_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _HAS_CHECKSUMS = 0x80
@@ -53,6 +57,7 @@ class WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer, memo_words: int = MEMO_WORDS):
         self.tokenizer, self.memo_words = tokenizer, memo_words
+        self.mark = tokenizer.encode(MARK, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
@@ -61,10 +66,27 @@ class WordEncoder:
         self.count = np.empty(0, dtype=np.int64)
         self.ids = np.empty(0, dtype=np.uint32)
 
-    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        count = np.array([len(x) for x in found], dtype=np.int64)
-        flat = np.fromiter((i for x in found for i in x), dtype=np.uint32, count=int(count.sum()))
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, how many each word has).  Joined words cost half as much as single ones."""
+        ids, counts = [np.empty(0, dtype=np.uint32)], [np.empty(0, dtype=np.int64)]
+        encode = lambda texts: [np.array(e.ids, dtype=np.uint32) for e in
+                                self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        groups = [words[k:k + JOINED_WORDS] for k in range(0, len(words), JOINED_WORDS)]
+        for first in range(0, len(groups), JOINED_TEXTS):
+            some = groups[first:first + JOINED_TEXTS]
+            for own, found in zip(some, encode([f" {MARK} ".encode().join(group).decode() for group in some])):
+                marks = np.flatnonzero(found == self.mark[0])
+                if len(self.mark) == 1 and len(marks) == len(own) - 1:
+                    ids.append(np.delete(found, marks))
+                    counts.append(np.diff(marks, prepend=-1, append=len(found)) - 1)
+                else:  # a word holds the mark itself
+                    single = encode([word.decode() for word in own])
+                    ids += single
+                    counts.append(np.array([len(x) for x in single]))
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def _learn(self, keys: np.ndarray, words: list[bytes]) -> None:
+        flat, count = self._encode_words(words)
         first = len(self.ids) + np.cumsum(count) - count
         self.ids = np.concatenate([self.ids, flat])
         at = np.searchsorted(self.keys, keys)
@@ -81,7 +103,7 @@ class WordEncoder:
             if new.any():
                 raw = part.raw.tobytes()
                 at = place[new]
-                self._learn(keys[new], [raw[a:b].decode() for a, b in zip(part.starts[at].tolist(), part.ends[at].tolist())])
+                self._learn(keys[new], [raw[a:b] for a, b in zip(part.starts[at].tolist(), part.ends[at].tolist())])
             known = np.searchsorted(self.keys, keys)[word]
             count = self.count[known]
             after = np.cumsum(count)
