@@ -183,19 +183,18 @@ def heavy_products(requests: DataFrame, products: DataFrame,
             .select("product_id", F.col("views").cast("double").alias("views_estimate")))
 
 
-def visitor_sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+def session_products(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                      bucket_seconds: int = 3600) -> DataFrame:
-    """Sessions of each cookie visitor: runs of requests at most
-    `gap_seconds` apart, in event time.
+    """What each session of a cookie visitor asked for: one row or more per
+    (uid, session_start, session_end, product_id), with how many `requests`.
 
-    A busy visitor (a crawler) must not land in one task, so requests are
-    first cut at fixed time buckets: within each (uid, bucket) a window
+    A session is a run of requests at most `gap_seconds` apart, in event
+    time.  A busy visitor (a crawler) must not land in one task, so requests
+    are first cut at fixed time buckets: within each (uid, bucket) a window
     splits the rows into segments at gaps.  Segments (a few per visitor
-    and bucket) are then chained across bucket edges by a second window,
-    and each session is summarised from its segments.  The per-segment
-    product table feeds both the session summary and the distinct product
-    count, so it is checkpointed once to the shared folder rather than
-    computed twice.
+    and bucket) are then chained across bucket edges by a second window.
+    The per-segment product table feeds both the chain and the result, so it
+    is checkpointed once to the shared folder rather than computed twice.
     """
     gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
     reqs = (known_visitor_requests(requests, "ts", "product_id")
@@ -206,22 +205,43 @@ def visitor_sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
     seg = reqs.withColumn("_start", starts).withColumn(
         "_seg", F.max("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
     parts = (seg.groupBy("uid", "_bucket", "_seg", "product_id")
-             .agg(F.max("ts").alias("_end"), F.count(F.lit(1)).alias("_n"))).checkpoint()
-    segments = (parts.groupBy("uid", "_bucket", "_seg")
-                .agg(F.max("_end").alias("_end"), F.sum("_n").alias("_n")))
+             .agg(F.max("ts").alias("_end"), F.count(F.lit(1)).alias("requests"))).checkpoint()
+    segments = parts.groupBy("uid", "_bucket", "_seg").agg(F.max("_end").alias("_end"))
     by_start = Window.partitionBy("uid").orderBy("_seg")
     prev_end = F.lag("_end").over(by_start)
     chained = (segments
                .withColumn("_new", F.when(prev_end.isNull() | (F.col("_seg") > prev_end + gap),
                                           F.col("_seg")))
                .withColumn("session_start", F.max("_new").over(
-                   by_start.rowsBetween(Window.unboundedPreceding, 0))))
-    per_part = parts.join(chained.select("uid", "_bucket", "_seg", "session_start"),
-                          ["uid", "_bucket", "_seg"])
-    return (per_part.groupBy("uid", "session_start")
-            .agg(F.max("_end").alias("session_end"), F.sum("_n").cast("bigint").alias("requests"),
-                 F.count_distinct("product_id").alias("products"))
-            .select("uid", "session_start", "session_end", "requests", "products"))
+                   by_start.rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("session_end", F.max("_end").over(Window.partitionBy("uid", "session_start"))))
+    return (parts.join(chained.drop("_end", "_new"), ["uid", "_bucket", "_seg"])
+            .select("uid", "session_start", "session_end", "product_id", "requests"))
+
+
+def visitor_sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+                     bucket_seconds: int = 3600) -> DataFrame:
+    """Sessions of each cookie visitor, see `session_products`."""
+    return (session_products(requests, gap_seconds, bucket_seconds)
+            .groupBy("uid", "session_start", "session_end")
+            .agg(F.sum("requests").cast("bigint").alias("requests"), F.count_distinct("product_id").alias("products")))
+
+
+def traffic_cube(views: DataFrame) -> DataFrame:
+    """PV and exact UV by UTC day, category and brand, with every subtotal.
+
+    Each subtotal is first counted per visitor, which removes repeats before
+    the shuffle and spreads even the grand total over all tasks.  A column
+    that a subtotal runs over is null and has its flag set.
+    """
+    flags = {"view_date": "all_dates", "category": "all_categories", "brand": "all_brands"}
+    dated = views.select(utc_date(F.col("ts")).alias("view_date"), "category", "brand", "visitor")
+    names = list(flags)
+    sets = [[*(F.col(c) for k, c in enumerate(names) if n >> k & 1), F.col("visitor")] for n in range(8)]
+    per_visitor = dated.groupingSets(sets, *names, "visitor").agg(
+        F.count(F.lit(1)).alias("_views"), *((F.grouping(c) == 1).alias(flag) for c, flag in flags.items()))
+    return (per_visitor.groupBy(*names, *flags.values())
+            .agg(F.sum("_views").alias("pv"), F.count(F.lit(1)).alias("uv")))
 
 
 # Scheme and host of an absolute URL.

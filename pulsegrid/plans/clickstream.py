@@ -5,9 +5,12 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsegrid.operators import catalog as cat
 from pulsegrid.operators import requests as req
+from pulsegrid.operators import summaries
+from pulsegrid.operators import timelines
 from pulsegrid.operators import traffic as tr
 from pulsegrid.operators.sql import sql_query
 from pulsegrid.operators.views import encode_views, matched_requests
@@ -178,8 +181,44 @@ def sql_brand_interest(spark: SparkSession, tables: str, sql: str = BRAND_INTERE
                      {"min_price": Decimal(min_price), "max_price": Decimal(max_price)})
 
 
+def traffic_cube(spark: SparkSession, tables: str) -> DataFrame:
+    """PV and UV by day, category and brand, with every subtotal."""
+    views = tr.catalog_views(_requests(spark, tables), _products(spark, tables), product_columns=("category", "brand"))
+    return tr.traffic_cube(views)
+
+
+def best_value_products(spark: SparkSession, tables: str) -> DataFrame:
+    """Products that no other in their category beats on both price and views."""
+    counts = tr.product_view_counts(_requests(spark, tables))
+    products = (_products(spark, tables).select("product_id", "category", "price").join(counts, "product_id", "left")
+                .withColumn("views", F.coalesce("views", F.lit(0))))
+    return timelines.not_beaten(products, "category", "price", "views")
+
+
+def _stored(summary: DataFrame, name: str) -> DataFrame:
+    """Write a summary by day and read it back."""
+    folder = scratch_path(summary.sparkSession, name)
+    summary.write.partitionBy("day").parquet(folder)
+    return summary.sparkSession.read.schema(summary.schema).parquet(folder)
+
+
+def category_audience_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """Visitors that two categories share in a week, estimated from stored daily sketches."""
+    views = tr.catalog_views(_requests(spark, tables), _products(spark, tables))
+    return summaries.weekly_overlap(_stored(summaries.daily_audiences(views), "audiences"))
+
+
+def logging_delay_percentiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Median and 99th percentile of the logging delay of every range of days, from stored daily sketches."""
+    return summaries.delays_of_ranges(_stored(summaries.daily_delays(_requests(spark, tables)), "delays"))
+
+
 # Jobs of this module, by name.
 JOBS = (
+    "traffic_cube",
+    "best_value_products",
+    "category_audience_overlap",
+    "logging_delay_percentiles",
     "product_list_load",
     "weekly_visitor_retention",
     "sql_brand_interest",

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsegrid.plans import clickstream, coview, dictionary, installs, issues, messages, oplog, topics
+from pulsegrid.plans import clickstream, coview, dictionary, installs, issues, messages, oplog, topics, visits
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Job name -> function of (spark, tables folder)."""
     found: dict[str, Job] = {}
-    for module in (clickstream, coview, dictionary, installs, issues, messages, oplog, topics):
+    for module in (clickstream, coview, dictionary, installs, issues, messages, oplog, topics, visits):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     return found

@@ -11,12 +11,13 @@ from pulsegrid.session import scratch_path
 from pulsegrid.sources import topics
 from pulsegrid.sources.tables import read_table, stream_path
 from pulsegrid.streaming.publish import start_publisher
+from pulsegrid.streaming.replay import feed_in_steps
 from pulsegrid.streaming.stats import StatsStreamPaths, replay_stats
 
 # Topics the reader subscribes to, space-separated.
 READ_TOPICS = "views views-canary"
 # Steps in which the log reaches the watermarked job, oldest offsets first.
-REPLAY_STEPS = 8
+REPLAY_STEPS = 4
 # The replay: topic, partition, and the offset after which to read.
 REPLAY_TOPIC, REPLAY_PARTITION, REPLAY_AFTER = "views", 0, 1199
 
@@ -109,22 +110,26 @@ def view_stats_stream(spark: SparkSession, tables: str, **options) -> DataFrame:
     return stats.select(F.col("payload").cast("string").alias("message"))
 
 
-def log_in_steps(log: DataFrame, folder: str, steps: int = REPLAY_STEPS) -> None:
-    """Write a topic log as a growing folder: `steps` ranges of offsets, in order."""
-    last = log.agg(F.max("msg_offset")).first()[0] or 0
-    for step in range(steps):
-        part = F.floor(F.col("msg_offset") * steps / F.lit(last + 1)) == step
-        log.where(part).write.mode("append").parquet(folder)
+def step_of_offset(log: DataFrame, steps: int = REPLAY_STEPS) -> DataFrame:
+    """Add `_part`: which of `steps` equal ranges of its own partition's offsets a message lies in."""
+    partition = ["topic", "topic_partition"]
+    span = log.groupBy(*partition).agg(F.min("msg_offset").alias("_low"), F.max("msg_offset").alias("_high"))
+    part = F.floor((F.col("msg_offset") - F.col("_low")) * steps / (F.col("_high") - F.col("_low") + 1))
+    return log.join(span, partition).withColumn("_part", part.cast("int")).select(*log.columns, "_part")
 
 
 def watermarked_category_pv_uv(spark: SparkSession, tables: str, lateness: str = "10 minutes") -> DataFrame:
-    """The streaming stats job on a log that arrives in steps.  Messages of
-    an interval that ended more than `lateness` before the newest message of
-    the earlier steps are dropped.  Returns (window_start, category, pv, uv)."""
+    """The streaming stats job on a log that arrives in steps, all partitions side by side.
+
+    Messages of an interval that ended more than `lateness` before the newest
+    message of the earlier steps are dropped.  Returns (window_start,
+    category, pv, uv)."""
     source = scratch_path(spark, "view_log_steps")
-    log_in_steps(_log(spark, tables), source)
     paths = stats_paths(spark, source)
-    replay_stats(spark, paths, lateness=lateness, max_files=1, rendered=False)
+    options = {"lateness": lateness, "rendered": False, "quarantine": False}
+    feed_in_steps(step_of_offset(_log(spark, tables)), F.col("_part"), source,
+                  lambda: replay_stats(spark, paths, close=False, **options))
+    replay_stats(spark, paths, **options)
     feed = spark.read.schema("window_start timestamp, category string, metric string, value bigint").parquet(paths.stats)
     return (feed.groupBy("window_start", "category")
             .pivot("metric", ["PV", "UV"]).agg(F.first("value"))

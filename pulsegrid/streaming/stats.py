@@ -22,13 +22,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.operators.views import DEFAULT_WINDOW, MARKER, decode_views, format_stats, stats_feed
+from pulsegrid.operators.views import DEFAULT_WINDOW, decode_views, format_stats, stats_feed
 from pulsegrid.sources.topics import TOPIC_LOG_SCHEMA, read_topics, to_messages
-
-# Far past any event: moves the watermark beyond every open interval.
-END_OF_STREAM = "2999-01-01 00:00:00"
-# Longer than any log: no message of a replay is late.
-WHOLE_REPLAY = "36500 days"
+from pulsegrid.streaming.replay import WHOLE_REPLAY, ended, mark_end
 
 
 @dataclass
@@ -41,22 +37,6 @@ class StatsStreamPaths:
     control: str          # end-of-stream marker
 
 
-def _ensure_control(spark: SparkSession, control: str) -> None:
-    """Create the control folder (empty) so its stream can start."""
-    spark.createDataFrame([], "created_at timestamp").write.mode("ignore").parquet(f"{control}/empty")
-
-
-def _with_control(spark: SparkSession, events: DataFrame, control: str) -> DataFrame:
-    marker_schema = "created_at timestamp"
-    markers = (spark.readStream.schema(marker_schema)
-               .option("recursiveFileLookup", "true").parquet(control)
-               .select("created_at", F.lit(None).cast("string").alias("user"),
-                       F.lit(None).cast("string").alias("category"),
-                       F.lit(True).alias(MARKER)))
-    return events.select("created_at", "user", "category",
-                         F.lit(False).alias(MARKER)).unionByName(markers)
-
-
 def streaming_stats_feed(events: DataFrame, window: str = DEFAULT_WINDOW,
                          lateness: str = "1 day") -> DataFrame:
     """Feed rows (window_start, category, metric, value) from an event stream.
@@ -98,7 +78,6 @@ def start_stats_stream(spark: SparkSession, paths: StatsStreamPaths,
     feed's interval).
     """
     trigger = trigger or {"processingTime": "2 seconds"}
-    _ensure_control(spark, paths.control)
     if kafka_in is not None:
         source = read_topics(spark, topic, kafka=kafka_in, stream=True)
     else:
@@ -106,7 +85,8 @@ def start_stats_stream(spark: SparkSession, paths: StatsStreamPaths,
         source = reader.parquet(paths.source).where(F.col("topic") == topic)
     decoded = decode_views(source)
     events = decoded.where(F.col("reject_reason").isNull())
-    feed = streaming_stats_feed(_with_control(spark, events, paths.control), window, lateness)
+    feed = streaming_stats_feed(ended(spark, events.select("created_at", "user", "category"), "created_at", paths.control),
+                                window, lateness)
     messages = to_messages(format_stats(feed), "stats", "message", partition=0) if rendered else feed
     started = [_topic_sink(messages, paths.stats, f"{paths.checkpoint}/stats", trigger, kafka_out)]
     if quarantine:
@@ -119,13 +99,6 @@ def start_stats_stream(spark: SparkSession, paths: StatsStreamPaths,
     return started
 
 
-def mark_end_of_stream(spark: SparkSession, control: str) -> None:
-    """Write the end-of-stream marker once (a no-op when it exists)."""
-    (spark.createDataFrame([(END_OF_STREAM,)], "t string")
-     .select(F.to_timestamp("t").alias("created_at"))
-     .write.mode("ignore").parquet(f"{control}/end-of-stream"))
-
-
 def replay_stats(spark: SparkSession, paths: StatsStreamPaths, window: str = DEFAULT_WINDOW,
                  lateness: str = WHOLE_REPLAY, close: bool = True, **options) -> None:
     """Process everything in the topic folder, then (if `close`) close all
@@ -136,6 +109,6 @@ def replay_stats(spark: SparkSession, paths: StatsStreamPaths, window: str = DEF
     for q in start_stats_stream(spark, paths, window, lateness, trigger={"availableNow": True}, **options):
         q.awaitTermination()
     if close:
-        mark_end_of_stream(spark, paths.control)
+        mark_end(spark, paths.control)
         for q in start_stats_stream(spark, paths, window, lateness, trigger={"availableNow": True}, **options):
             q.awaitTermination()

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["products", "page_requests", "view_topic_log", "crash_stats", "install_lines",
-          "opcode_lines", "message_lines", "dict_lines"]
+          "opcode_lines", "message_lines", "dict_lines", "app_views"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -28,17 +28,18 @@ def test_publisher_reads_a_folder_table(spark, tiny, tmp_path):
     assert spark_rows(published) == spark_rows(clickstream.encode_view_events(spark, tiny).select("payload"))
 
 
-def test_watermark_drops_a_late_message(spark, tmp_path):
-    # Messages are made up: the last one belongs to a window an hour before the others.
-    times = [f"2026-03-02 10:0{k}:00" for k in range(8)] + ["2026-03-02 09:00:00"]
+def test_watermark_drops_only_late_messages(spark, tmp_path):
+    # Messages are made up: a long and a short partition over the same hours, and one message an hour late.
+    at = lambda minute: f"2026-03-02 {10 + minute // 60}:{minute % 60:02}:00"
+    rows = [(0, k, at(k)) for k in range(160)] + [(1, 7 + k, at(40 * k)) for k in range(4)] + [(0, 160, at(30))]
     event = '{"user":"u","action":"view","productId":"1","productType":"books"}'
-    log = spark.createDataFrame([(k, t, event) for k, t in enumerate(times)], "msg_offset bigint, t string, p string")
-    log.select(F.lit("views").alias("topic"), F.lit(0).alias("topic_partition"), "msg_offset",
-               F.lit(None).cast("binary").alias("msg_key"), F.encode("p", "UTF-8").alias("payload"),
-               F.to_timestamp("t").alias("created_at")).write.parquet(f"{tmp_path}/view_topic_log.parquet")
-    count = lambda lateness: topics.watermarked_category_pv_uv(spark, str(tmp_path), lateness).count()
-    assert count("10 minutes") == 8
-    assert count("2 hours") == 9
+    log = spark.createDataFrame([(*r, event) for r in rows], "p int, msg_offset bigint, t string, text string")
+    log.select(F.lit("views").alias("topic"), F.col("p").alias("topic_partition"), "msg_offset",
+               F.lit(None).cast("binary").alias("msg_key"), F.encode("text", "UTF-8").alias("payload"),
+               F.to_timestamp("t").alias("created_at")).repartition(5).write.parquet(f"{tmp_path}/view_topic_log.parquet")
+    views = lambda lateness: topics.watermarked_category_pv_uv(spark, str(tmp_path), lateness).agg(F.sum("pv")).first()[0]
+    assert views("10 minutes") == 164
+    assert views("3 hours") == 165
 
 
 def test_only_json_objects_decode(spark):
