@@ -8,43 +8,55 @@ step says whether to move on.  After an edit, two walks soon meet again.
 A walk starts at every word of a document and at every word of an item.
 Each of several tables has random bits of its own and keys a walk by a few
 sampled steps.  Walks with equal keys place the item over the document; then
-the exact edit distance between the item and that window decides.
+the exact edit distance between the item and that window decides.  Short
+items need shorter walks, and the shortest are looked up word for word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.words import PLAIN, SPACE, Words, mix, text_blocks
+from pulsegrid.llm.words import PLAIN, SPACE, Words, mix, text_blocks, windows
 
 #: Case and punctuation do not count: ASCII letters and digits, lower-cased,
 #: and all bytes of other characters make up the words.
 FOLD = PLAIN.copy()
 FOLD[65:91] += 32
 FOLD[[b for b in range(128) if not chr(b).isalnum()]] = SPACE
-STEPS = 16
-SAMPLES = 6
-TABLES = 3
 #: Items longer than this are searched in pieces of this many words.
 PIECE = 64
-SHORTEST = 8
 FILTER_BITS = 22
 
 
-def walk_keys(words: np.ndarray, tables: int = TABLES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+class Walk(NamedTuple):
+    """How items of at least `least` words are searched: steps, those sampled, and tables."""
+
+    least: int
+    steps: int
+    samples: int
+    tables: int
+
+
+#: Longest items first.  Shorter walks meet more often by chance, so only short items use them.
+WALKS = (Walk(16, steps=16, samples=6, tables=3), Walk(8, steps=12, samples=5, tables=4))
+
+
+def walk_keys(words: np.ndarray, walk: Walk) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each table, the key of the walk from every word and where it ends."""
-    chosen = np.random.default_rng(7)
-    padded = np.append(words, np.zeros(STEPS, dtype=np.uint64))
-    for table in range(tables):
-        bits = mix(padded + np.uint64(table + 1))
-        sampled = set(chosen.choice(STEPS, SAMPLES, replace=False).tolist())
+    chosen = np.random.default_rng(walk.steps)
+    padded = np.append(words, np.zeros(walk.steps, dtype=np.uint64))
+    for table in range(walk.tables):
+        salt = np.uint64(walk.steps << 8 | table)
+        bits = mix(padded + salt)
+        sampled = set(chosen.choice(walk.steps, walk.samples, replace=False).tolist())
         at = np.arange(len(words))
-        key = np.full(len(words), table, dtype=np.uint64)
+        key = np.full(len(words), salt, dtype=np.uint64)
         for step in range(max(sampled) + 1):
             now = bits[at]
             if step in sampled:
@@ -57,20 +69,27 @@ def walk_keys(words: np.ndarray, tables: int = TABLES) -> Iterator[tuple[np.ndar
 class ItemIndex:
     """Items as word hashes, and the walks that start in them by key."""
 
-    def __init__(self, ids: pa.Array, texts: pa.Array, tables: int):
+    def __init__(self, ids: pa.Array, texts: pa.Array):
         self.words, places = [], []
         keys, items, offsets = [], [], []
+        #: What documents are searched by: walks, and lengths of items without one.
+        self.walks, self.lengths = set(), set()
         for part in text_blocks(texts, FOLD):
             words, bounds = part.hashes(), part.bounds
             for r in range(part.rows):
                 whole = words[bounds[r]:bounds[r + 1]]
-                pieces = np.array_split(whole, -(-len(whole) // PIECE)) if len(whole) >= SHORTEST else []
-                for piece in pieces:
-                    for key, end in walk_keys(piece, tables):
-                        inside = np.flatnonzero(end < len(piece))
-                        keys.append(key[inside])
-                        offsets.append(inside)
-                        items.append(np.full(len(inside), len(self.words)))
+                for piece in np.array_split(whole, -(-len(whole) // PIECE)) if len(whole) else []:
+                    walk = next((w for w in WALKS if len(piece) >= w.least), None)
+                    if walk:
+                        self.walks.add(walk)
+                        found = [(key[end < len(piece)], np.flatnonzero(end < len(piece))) for key, end in walk_keys(piece, walk)]
+                    else:
+                        self.lengths.add(len(piece))
+                        found = [windows(piece, np.zeros(len(piece)), len(piece))[::-1]]
+                    for key, start in found:
+                        keys.append(key)
+                        offsets.append(start)
+                        items.append(np.full(len(start), len(self.words)))
                     places.append(part.first + r)
                     self.words.append(piece)
         self.ids = ids.take(pa.array(places, pa.int64()))
@@ -80,15 +99,23 @@ class ItemIndex:
         self.items, self.offsets = join(items, np.int64)[order], join(offsets, np.int64)[order]
         self.maybe = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.maybe[self.keys >> np.uint64(64 - FILTER_BITS)] = True
-        self.tables = tables
 
-    def places(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _keyed(self, words: np.ndarray, row: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(places, keys) of the words under each way to search them."""
+        for walk in self.walks:
+            for key, _ in walk_keys(words, walk):
+                yield np.arange(len(words)), key
+        for length in self.lengths:
+            yield windows(words, row, length)
+
+    def places(self, words: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(item, start) for each item that a shared key lays over the words."""
         found = []
-        for key, _ in walk_keys(words, self.tables):
-            at = np.flatnonzero(self.maybe[key >> np.uint64(64 - FILTER_BITS)])
-            low = np.searchsorted(self.keys, key[at])
-            count = np.searchsorted(self.keys, key[at], side="right") - low
+        for at, key in self._keyed(words, row):
+            some = self.maybe[key >> np.uint64(64 - FILTER_BITS)]
+            at, key = at[some], key[some]
+            low = np.searchsorted(self.keys, key)
+            count = np.searchsorted(self.keys, key, side="right") - low
             entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
             found.append(np.stack([self.items[entry], np.repeat(at, count) - self.offsets[entry]]))
         item, start = np.unique(np.concatenate(found, axis=1), axis=1)
@@ -121,7 +148,7 @@ def _leaks(part: Words, index: ItemIndex, max_edits: float) -> tuple[np.ndarray,
     words, row, bounds = part.hashes(), part.row, part.bounds
     if not len(words) or not len(index.keys):
         return (np.empty(0, dtype=np.int64),) * 3
-    item, start = index.places(words)
+    item, start = index.places(words, row)
     size = np.array([len(x) for x in index.words])[item]
     slack = (max_edits * size).astype(np.int64)
     # The key may have matched in a row's first or last words only.
@@ -136,25 +163,26 @@ def _leaks(part: Words, index: ItemIndex, max_edits: float) -> tuple[np.ndarray,
     return of[near], item[near], edits[near]
 
 
-def _indexes(items: DataFrame, id_col: str, text_col: str, tables: int, block_bytes: int) -> Iterator[ItemIndex]:
+def _indexes(items: DataFrame, id_col: str, text_col: str, block_bytes: int) -> Iterator[ItemIndex]:
     """Indexes over all items, each holding about `block_bytes` of text."""
     rows = items.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")).where(F.col("body").isNotNull())
     blocks = (rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // block_bytes + 1
     for block in range(blocks):
         part = rows.where(F.pmod(F.xxhash64("body"), F.lit(blocks)) == block).orderBy("id", "body").toArrow()
-        yield ItemIndex(part["id"].combine_chunks(), part["body"].combine_chunks(), tables)
+        yield ItemIndex(part["id"].combine_chunks(), part["body"].combine_chunks())
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", max_edits: float = 0.2,
-               tables: int = TABLES, block_bytes: int = 1 << 22) -> DataFrame:
+               block_bytes: int = 1 << 22) -> DataFrame:
     """(id, item, edits, similarity) for each document and item that it holds.
 
     A document holds an item if part of its text differs from the item in
     at most `max_edits` word insertions, deletions and replacements per word
     of the item.  Items over 64 words are searched in pieces, and a document
-    holds them if it holds a piece; items under 8 words say too little to
-    show a leak and are not searched.  Null texts hold nothing.
+    holds them if it holds a piece; items under 8 words are found where they
+    stand word for word.  Items without a word are in no document, and null
+    or empty texts hold nothing.
 
     Items are a query set: they are read in blocks of about `block_bytes`,
     and each block is compared with all documents in one pass.
@@ -177,7 +205,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     schema = f"id {kind.simpleString()}, item {item_kind.simpleString()}, edits bigint, similarity double"
     parts = [rows.mapInArrow(search(index), schema)
-             for index in _indexes(items, item_col, item_text_col, tables, block_bytes)]
+             for index in _indexes(items, item_col, item_text_col, block_bytes)]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -186,7 +214,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id",
-               item_text_col: str = "text", max_edits: float = 0.2, tables: int = TABLES,
+               item_text_col: str = "text", max_edits: float = 0.2,
                block_bytes: int = 1 << 22) -> DataFrame:
     """The documents, all columns unchanged, that hold none of the items."""
     def clean(index: ItemIndex) -> Callable:
@@ -198,6 +226,6 @@ def drop_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", item_c
                 yield batch.filter(pa.array(keep))
         return kept
 
-    for index in _indexes(items, item_col, item_text_col, tables, block_bytes):
+    for index in _indexes(items, item_col, item_text_col, block_bytes):
         docs = docs.mapInArrow(clean(index), docs.schema)
     return docs

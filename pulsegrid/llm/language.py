@@ -2,14 +2,15 @@
 
 Related languages share most of their letter patterns, so one classifier over
 all of them spends itself on telling families apart.  Here one set of linear
-support vector machines picks the family; within a family, another set, one
-for each language against its relatives, picks the language.
+support vector machines picks the family; within it there is one machine for
+each pair of languages, and the language that wins most pairs is picked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.grams import character_grams, counts_matrix, mean_scores
-from pulsegrid.llm.words import PLAIN, SPACE, text_blocks
+from pulsegrid.llm.words import PLAIN, SPACE, Words, text_blocks
 
 UNKNOWN = "und"
 #: ISO 639-1 codes of close relatives; any other code is a family of its own.
@@ -86,9 +87,23 @@ def usual_fit(shares: np.ndarray) -> tuple[np.ndarray, float, float]:
     return chances, float(np.quantile(fits, 0.25)) if fits else -np.inf, float(odds @ chances ** 2 - (odds @ chances) ** 2)
 
 
+def has_letter(part: Words) -> np.ndarray:
+    """Whether each row of a block holds a letter of any script."""
+    ascii_letters = np.append(0, np.cumsum((part.data >= 97) & (part.data <= 122) & (part.raw < 128)))
+    starts = np.append(0, part.text_ends[:-1])
+    found = ascii_letters[part.text_ends] > ascii_letters[starts]
+    for row in np.flatnonzero(~found & (part.counts > 0)).tolist():
+        text = part.raw[starts[row]:part.text_ends[row]].tobytes().decode()
+        found[row] = any(map(str.isalpha, text))
+    return found
+
+
 @dataclass
 class LanguageModel:
-    """One column of gram weights per machine, and what each machine picks.
+    """One column of gram weights per machine: first one a family, then one a pair.
+
+    `pairs` holds the places of two relatives in `languages`; a positive
+    margin of their machine speaks for the first.
 
     `chances`, `usual` and `variance` hold what `usual_fit` finds for each language.
     """
@@ -97,6 +112,7 @@ class LanguageModel:
     bias: np.ndarray
     families: list[str]
     languages: list[str]
+    pairs: list[tuple[int, int]]
     chances: np.ndarray
     usual: np.ndarray
     variance: np.ndarray
@@ -118,11 +134,12 @@ class LanguageModel:
         of = np.array([family(c) for c in codes], dtype=object)
         families, languages = sorted(set(of)), sorted(set(codes))
         machines = [train_machine(shares, of == f) for f in families]
-        for language in languages:
-            kin = of == family(language)
-            machines.append(train_machine(shares[kin], code[kin] == language))
+        pairs = [(i, j) for i, j in combinations(range(len(languages)), 2) if family(languages[i]) == family(languages[j])]
+        for i, j in pairs:
+            both = (code == languages[i]) | (code == languages[j])
+            machines.append(train_machine(shares[both], code[both] == languages[i]))
         table = np.array(machines).reshape(len(machines), -1).T if machines else np.zeros((len(scale) + 1, 0))
-        return cls(table[:-1] * np.asarray(scale)[:, None], table[-1], families, languages,
+        return cls(table[:-1] * np.asarray(scale)[:, None], table[-1], families, languages, pairs,
                    np.array([f[0] for f in fits]), np.array([f[1] for f in fits]), np.array([f[2] for f in fits]))
 
     def predict(self, part) -> tuple[list[str], np.ndarray]:
@@ -130,14 +147,20 @@ class LanguageModel:
         if not self.languages:
             return [UNKNOWN] * part.rows, np.zeros(part.rows)
         margin = mean_scores(_features(part), self.weights, part.rows) + self.bias
-        of_family, of_language = np.split(margin, [len(self.families)], axis=1)
+        of_family, of_pair = np.split(margin, [len(self.families)], axis=1)
         first = of_family.argmax(axis=1)
         kin = np.array([[family(x) == f for x in self.languages] for f in self.families])
-        within = np.where(kin[first], of_language, -np.inf)
-        second = within.argmax(axis=1)
-        alone = kin.sum(axis=1)[first] == 1
-        sure = np.minimum(of_family.max(axis=1), np.where(alone, np.inf, within.max(axis=1)))
-        some = part.counts > 0
+        won = np.zeros((part.rows, len(self.languages)))
+        closest = np.full_like(won, np.inf)
+        for k, (i, j) in enumerate(self.pairs):
+            for language, against in ((i, of_pair[:, k]), (j, -of_pair[:, k])):
+                won[:, language] += against > 0
+                closest[:, language] = np.minimum(closest[:, language], against)
+        # Of languages that win as many pairs, the one whose closest pair is clearest.
+        ranked = np.where(kin[first], won + 0.5 * np.tanh(closest), -np.inf)
+        second = ranked.argmax(axis=1)
+        sure = np.minimum(of_family.max(axis=1), closest[np.arange(part.rows), second])
+        some = has_letter(part)
         return ([self.languages[k] if s else UNKNOWN for k, s in zip(second, some)],
                 np.where(some, 1 / (1 + np.exp(-3 * np.clip(sure, -9, 9))), 0.0))
 
@@ -173,8 +196,13 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.col(text_col).alias("body"), F.col(lang_col).alias("code"),
                        F.xxhash64(id_col, text_col).alias("draw"))
     rows = rows.where(F.col("code").isNotNull() & (F.octet_length("body") <= longest))
+    # Draws are even, so the lowest few of a common language lie below a bound
+    # that its number of texts gives; no task has to rank all of them.
+    share = F.col("draw") / float(1 << 64) + 0.5
+    low = (rows.select("code", "draw").join(rows.groupBy("code").agg(F.count(F.lit(1)).alias("n")), "code")
+           .where(share * F.col("n") <= 4 * per_language))
     rank = F.row_number().over(Window.partitionBy("code").orderBy("draw"))
-    picked = rows.select("code", "draw").withColumn("place", rank).where(F.col("place") <= per_language)
+    picked = low.withColumn("place", rank).where(F.col("place") <= per_language)
     # At most `sample` pairs meet the texts, so those need not be shuffled.
     picked = picked.orderBy("place", "code", "draw").limit(sample).select("code", "draw").distinct()
     texts = rows.join(F.broadcast(picked), ["code", "draw"], "left_semi").orderBy("code", "draw").limit(sample).collect()

@@ -44,17 +44,19 @@ def _depths(calls: DataFrame) -> DataFrame:
 def _problems(arguments: Column) -> Column:
     """What is wrong with the arguments, given `parameters` of the tool's schema."""
     value = F.try_parse_json(arguments)
+    # By name, not by path, so that a name may hold any characters.
+    kinds = F.transform_values(F.try_variant_get(value, F.lit("$"), "map<string,variant>"),
+                               lambda _, v: F.coalesce(F.schema_of_variant(v), F.lit("VOID")))
 
     def check(parameter: Column) -> Column:
-        path = F.concat(F.lit("$['"), parameter["name"], F.lit("']"))
-        kind = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+        kind = F.element_at(kinds, parameter["name"])
         allowed = F.element_at(F.create_map(*(F.lit(x) for pair in TYPES.items() for x in pair)), parameter["type"])
         return (F.when(kind.isNull() & parameter["required"], F.concat(F.lit("missing "), parameter["name"]))
                 .when(kind.isNotNull() & ~F.coalesce(F.rlike(kind, F.concat(F.lit("^("), allowed, F.lit(")$"))),
                                                      F.lit(False)),
                       F.concat(F.lit("wrong type of "), parameter["name"])))
 
-    names = F.transform("parameters", lambda p: p["name"])
+    names = F.array_distinct(F.transform("parameters", lambda p: p["name"]))
     extra = F.transform(F.array_except(F.json_object_keys(arguments), names),
                         lambda name: F.concat(F.lit("unknown "), name))
     found = F.concat(F.filter(F.transform("parameters", check), lambda p: p.isNotNull()), extra)
@@ -79,7 +81,8 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Data
     a valid call, and for results.  `json` has sorted keys and no blanks;
     arguments that are no JSON object stay as text.
 
-    A repeated call or result counts once, the one of the earliest turn.
+    A repeated call or result counts once, the one of the earliest turn.  Of
+    several schemas for one tool the first by its parameters counts.
     Calls without conversation or identifier cannot be linked and come back
     with the problem `no identifier` and a null step; results that no call
     asked for are left out, for a chat must not hold them.
@@ -89,8 +92,9 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Data
     once = calls.where(named).groupBy(*CALL).agg(F.min(body).alias("m")).select(*CALL, "m.*").checkpoint()
     replies = (results.where(named).groupBy(*CALL).agg(F.min(F.struct("turn", "content")).alias("reply")))
     loose = calls.where(~named).select(*CALL, body.alias("m")).select(*CALL, "m.*")
+    once_each = schemas.groupBy("tool").agg(F.min("parameters").alias("parameters"))
     linked = (once.join(replies, CALL, "left").join(_depths(once), CALL)
-              .unionByName(loose, allowMissingColumns=True).join(schemas.select("tool", "parameters"), "tool", "left"))
+              .unionByName(loose, allowMissingColumns=True).join(once_each, "tool", "left"))
     value = F.try_parse_json("arguments")
     is_object = F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
     arguments = F.when(is_object, F.to_json(value)).otherwise(F.to_json(F.struct(F.col("arguments").alias("text"))))

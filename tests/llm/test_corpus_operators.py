@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import random
 import re
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -114,7 +116,7 @@ def test_trie_finds_each_near_pair_once():
 
 def test_edited_benchmark_items_are_found_and_clean_texts_kept(spark):
     draw = random.Random(9)
-    items = [(k, prose(draw, n)) for k, n in enumerate((12, 30, 60, 200))] + [(8, None), (9, "too short")]
+    items = [(k, prose(draw, n)) for k, n in enumerate((12, 30, 60, 200))] + [(8, None), (9, ""), (10, "not there")]
     rows = ODD + [(30 + k, prose(draw, 80)) for k in range(20)]
     for k, text in items[:4]:
         words = text.split()
@@ -128,6 +130,43 @@ def test_edited_benchmark_items_are_found_and_clean_texts_kept(spark):
     assert decontaminate.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def edits_within(item, words):
+    """Fewest word edits that turn the item into some part of the words."""
+    row = [0] * (len(words) + 1)
+    for k, own in enumerate(item, 1):
+        step = [k]
+        for j, word in enumerate(words):
+            step.append(min(row[j] + (own != word), row[j + 1] + 1, step[j] + 1))
+        row = step
+    return min(row)
+
+
+def test_items_of_every_length_are_found(spark):
+    # Words are made up; each item is planted twice in a text of its own, exact and with as many edits as allowed.
+    draw = random.Random(21)
+    word = lambda: "".join(draw.choices("abcdefghijklmnop", k=6))
+    items, rows, planted = {}, [], defaultdict(set)
+    for size in (1, 2, 4, 7, 8, 9, 12, 15, 16, 22, 40, 90):
+        for _ in range(40):
+            k = len(items)
+            items[k] = [word() for _ in range(size)]
+            edited = list(items[k])
+            for place in draw.sample(range(size), size // 5 if 8 <= size <= 64 else 0):
+                edited[place] = draw.choice([word(), f"{edited[place]} {word()}"])
+            for number, text in ((2 * k, items[k]), (2 * k + 1, edited)):
+                rows.append((number, " ".join([*(word() for _ in range(9)), *text, *(word() for _ in range(9))])))
+                planted[size, number % 2].add((number, k))
+    found = decontaminate.find_leaks(table(spark, rows), spark.createDataFrame(
+        [(k, " ".join(x)) for k, x in items.items()], "item_id int, text string")).collect()
+    texts = {k: text.split() for k, text in rows}
+    pieces = {k: [x] if len(x) <= 64 else [x[:45], x[45:]] for k, x in items.items()}
+    for r in found:
+        assert r.edits == min(edits_within(x, texts[r.doc_id]) for x in pieces[r.found_item]) <= len(items[r.found_item]) // 5
+    pairs = {(r.doc_id, r.found_item) for r in found}
+    for (size, edited), expected in planted.items():
+        assert len(expected & pairs) >= (0.9 if edited and size >= 8 else 1) * len(expected), (size, edited)
+
+
 #: Invented languages: two germanic and two romance codes with letters of their own.
 SOUNDS = {"en": "abcdefth", "de": "abcdezkö", "fr": "ouvxyéqu", "es": "ouvxyñll"}
 
@@ -146,6 +185,20 @@ def test_languages_are_told_apart_on_texts_not_learned_from(spark):
     assert {r.lang_pred for r in language.identify_language(docs.limit(3), empty).collect()} == {"und"}
 
 
+def test_relatives_are_told_apart_in_pairs_and_letters_by_their_class():
+    # Three related languages that are made up for the test: each pair shares half of its letters.
+    draw, sounds = random.Random(17), {"en": "abcdefgh", "de": "efghijkl", "nl": "ijklabcd", "es": "stuvwxyz"}
+    texts = [(prose(draw, 60, letters), code) for code, letters in sounds.items() for _ in range(40)]
+    model = language.LanguageModel.fit(*zip(*texts[::2]))
+    assert [tuple(model.languages[k] for k in pair) for pair in model.pairs] == [("de", "en"), ("de", "nl"), ("en", "nl")]
+    (part,) = text_blocks(pa.array([t for t, _ in texts[1::2]]), language.LETTERS)
+    names, scores = model.predict(part)
+    assert names == [code for _, code in texts[1::2]] and (scores > 0.5).all()
+    odd = [None, "", "12 — 3", "€ 45", "🙂 !", "½ ²", "٣", "ж", "好", "x1", "É"]
+    (part,) = text_blocks(pa.array(odd), language.LETTERS)
+    assert [name != "und" for name in model.predict(part)[0]] == [any(map(str.isalpha, t or "")) for t in odd]
+
+
 def test_documents_in_no_labelled_language_leave_the_corpus(spark, tmp_path):
     import corpus_pipeline
     draw = random.Random(3)
@@ -216,8 +269,11 @@ def test_mix_meets_targets_with_whole_documents(spark):
     largest, words = defaultdict(int), defaultdict(int)
     for r in mixed.collect():
         largest[r.source] = max(largest[r.source], r.size)
-    for r in mixture.apply_mixture(mixed).collect():
-        assert (r.doc_id, r.text, r.source) in rows
+    # The documents have columns with names that the operator uses itself.
+    clashing = docs.withColumns({c: F.lit("mine") for c in ("_key", "_times", "taken")})
+    keyed = mixed.withColumn("key", F.xxhash64("doc_id", "text"))
+    for r in mixture.apply_mixture(clashing, keyed, F.xxhash64("doc_id", "text")).collect():
+        assert (r.doc_id, r.text, r.source) in rows and (r["_key"], r["_times"], r.taken) == ("mine",) * 3
         words[r.source] += len(WORD.findall(r.text))
     assert all(abs(words[s] - taken[s]) <= largest[s] / 2 for s in taken)
     assert mixture.mix_sources(sized.limit(0)).count() == 0
@@ -248,6 +304,28 @@ def test_secrets_are_placed_and_copied_examples_told_apart(spark):
     assert secrets.find_secrets(docs.limit(0)).count() == 0
 
 
+def test_widely_copied_secrets_do_not_look_live(spark):
+    # All credentials are made up for the test; one is pasted into many repositories of one owner.
+    copied, own = "0123456789abcdef77", "0123456789abcdef99"
+    docs = spark.createDataFrame([(k, f"use {copied} here", "a") for k in range(500)] + [(900, own, "a"), (901, own, "a")],
+                                 "doc_id bigint, text string, source string")
+    found = secrets.find_secrets(docs)
+    assert {(r.repos, r.owners, r.live, r.value_sha256) for r in found.collect()} == {
+        (500, 1, False, sha256(copied.encode()).hexdigest()), (2, 1, True, sha256(own.encode()).hexdigest())}
+
+
+def test_parameters_may_have_any_name_and_schemas_repeat(spark):
+    # Calls and tools are made up for the test.
+    parameters = [("it's", "integer", True), ('a."b"', "string", True), ("no", "null", True), ("gone", "string", True)]
+    calls = spark.createDataFrame([(1, 1, "a", "odd", json.dumps({"it's": "1", 'a."b"': "x", "no": None, "$": 1}), None)],
+                                  "conv_id int, turn int, call_id string, tool string, arguments string, after_id string")
+    schemas = spark.createDataFrame([("odd", parameters)] * 2,
+                                    "tool string, parameters array<struct<name string, type string, required boolean>>")
+    results = spark.createDataFrame([(1, 2, "a", "done")], "conv_id int, turn int, call_id string, content string")
+    call, result = sorted(toolcalls.link_calls(calls, results, schemas).collect(), key=lambda r: r.step)
+    assert call.problems == ["wrong type of it's", "missing gone", "unknown $"] and result.part == "result"
+
+
 def test_calls_follow_what_they_build_on(spark):
     # Calls, tools and results are made up for the test.
     calls = spark.createDataFrame(
@@ -292,3 +370,22 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path):
     final = corpus_pipeline.run(spark, str(tmp_path))
     assert final.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard"]
     assert {r.doc_id for r in final.collect()} <= set(range(90))
+
+
+def test_stages_leave_all_other_columns_alone(spark, tmp_path):
+    import corpus_pipeline
+    draw = random.Random(13)
+    rows = [(k, prose(draw, 40, SOUNDS[code]), code, "src") for k in range(40) for code in [list(SOUNDS)[k % 4]]]
+    own = ["weight", "target", "taken", "source_size", "size", "key", "_slot", "_key", "_lang", "_score", "_fit", "_size", "row"]
+    docs = spark.createDataFrame([*rows, (None, None, None, None), (50, "", None, "src")],
+                                 "doc_id bigint, text string, lang string, source string")
+    docs = docs.withColumns({c: F.concat(F.lit(f"{c} of "), F.col("doc_id").cast("string")) for c in own})
+    spark.createDataFrame([(1, prose(draw, 30))], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, 1, 0), (1, 1, 0)], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == [*docs.columns, *(["shard"] if name == "shards" else [])]
+        kept = found.collect()
+        assert len(kept) >= 20
+        assert all(r[c] == (None if r.doc_id is None else f"{c} of {r.doc_id}") for r in kept for c in own)
