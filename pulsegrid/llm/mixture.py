@@ -74,11 +74,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     names = [c for c in docs.columns if c not in ("source_size", "target", "taken")]
     quality = F.lit(1.0) if quality_col is None else F.col(quality_col).cast("double")
     drawn = (F.pmod(F.xxhash64(id_col, source_col, size_col, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    sized = (docs.select(*names)
-             .withColumn("_missing", F.col(source_col).isNull())
-             .withColumn("_source", F.coalesce(F.col(source_col).cast("string"), F.lit("")))
-             .withColumn("_size", F.greatest(F.coalesce(F.col(size_col), F.lit(0)), F.lit(0)).cast("bigint"))
-             .withColumn("_key", -F.log(drawn) / F.when(quality > 0, quality).otherwise(1.0))
+    sized = (docs.select(
+        F.struct(*names).alias("_doc"), F.col(id_col).alias("_id"), F.col(source_col).isNull().alias("_missing"),
+        F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("_source"),
+        F.greatest(F.coalesce(F.col(size_col), F.lit(0)), F.lit(0)).cast("bigint").alias("_size"),
+        (-F.log(drawn) / F.when(quality > 0, quality).otherwise(1.0)).alias("_key"))
              # Equal shares of keys for documents of weight 1.
              .withColumn("_bucket", F.floor((1 - F.exp(-F.col("_key"))) * buckets)))
     sums = sized.groupBy(*SOURCE, "_bucket").agg(F.sum("_size").alias("_sum")).checkpoint()
@@ -86,7 +86,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     earlier = Window.partitionBy(*SOURCE).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (sums.withColumn("_offset", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).drop("_sum")
                .join(targets, SOURCE))
-    within = Window.partitionBy(*SOURCE, "_bucket").orderBy("_key", id_col, "_size").rowsBetween(
+    within = Window.partitionBy(*SOURCE, "_bucket").orderBy("_key", "_id", "_size").rowsBetween(
         Window.unboundedPreceding, -1)
     before = F.col("_offset") + F.coalesce(F.sum("_size").over(within), F.lit(0))
     budget = F.round("target").cast("bigint")
@@ -94,16 +94,19 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     rest = budget - epochs * F.col("source_size")
     taken = epochs * F.col("_size") + F.greatest(F.least(rest - before, F.col("_size")), F.lit(0))
     return (sized.join(offsets, [*SOURCE, "_bucket"])
-            .withColumn("taken", F.coalesce(taken, F.lit(0)).cast("bigint"))
-            .select(*names, "source_size", "target", "taken"))
+            .select("_doc.*", "source_size", "target", F.coalesce(taken, F.lit(0)).cast("bigint").alias("taken")))
 
 
-def apply_mixture(mixed: DataFrame, size_col: str = "size") -> DataFrame:
-    """One row for each time the mix takes a document, always whole.
+def apply_mixture(docs: DataFrame, mixed: DataFrame, key: Column, key_col: str = "key", size_col: str = "size") -> DataFrame:
+    """One row of `docs`, all columns unchanged, for each time the mix takes it, always whole.
 
-    The last document of a budget is taken once more or left, whichever comes
-    nearer to the target, so a source misses it by half a document at most.
+    `mixed` comes from `mix_sources` over slim rows of the same documents,
+    which `key_col` names as `key` names the documents; so texts are moved
+    once, to meet the outcome.  The last document of a budget is taken once
+    more or left, whichever comes nearer to the target, so a source misses it
+    by half a document at most.  Rows with one key are taken alike.
     """
     times = F.round(F.col("taken") / F.greatest(F.col(size_col), F.lit(1))).cast("int")
-    return (mixed.withColumn("_times", times).where(F.col("_times") > 0)
-            .withColumn("_round", F.explode(F.sequence(F.lit(1), F.col("_times")))).drop("_times", "_round"))
+    wanted = mixed.groupBy(F.col(key_col).alias("_key")).agg(F.max(times).alias("_times")).where(F.col("_times") > 0)
+    return (docs.select(key.alias("_key"), F.struct("*").alias("_doc")).join(wanted, "_key")
+            .select("_doc", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("_doc.*"))

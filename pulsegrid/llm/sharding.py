@@ -13,6 +13,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsegrid.llm.columns import free_name
+
 #: A prime; the table is broadcast, so this also bounds what is sent.
 SLOTS = 65_537
 
@@ -44,7 +46,8 @@ def assign_shards(docs: DataFrame, shards: list[str], id_col: str = "doc_id", te
     text.  A column that already has the new name is replaced.
     """
     table = [(slot, shards[owner]) for slot, owner in enumerate(fill_table(shards, slots).tolist())]
-    lookup = docs.sparkSession.createDataFrame(table, f"_slot bigint, {out_col} string")
+    docs = docs.drop(out_col)
+    slot = free_name(docs, "_slot")
+    lookup = docs.sparkSession.createDataFrame(table, f"{slot} bigint, {out_col} string")
     key = F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).otherwise(F.xxhash64(id_col))
-    return (docs.drop(out_col).withColumn("_slot", F.pmod(key, F.lit(slots)))
-            .join(F.broadcast(lookup), "_slot").drop("_slot"))
+    return docs.withColumn(slot, F.pmod(key, F.lit(slots))).join(F.broadcast(lookup), slot).drop(slot)

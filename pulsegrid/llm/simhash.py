@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsegrid.llm.columns import free_name
 from pulsegrid.llm.words import PLAIN, text_blocks
 from pulsegrid.operators.coview import connected_components
 
@@ -204,8 +205,8 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     The smallest id stays.  A row without id counts as one with a very large
     id made from its text; of rows that share an id, one stays.
     """
-    large = F.lit(1 << 62)
-    keyed = docs.withColumn("_key", F.coalesce(F.col(id_col), large + F.pmod(F.xxhash64(text_col), large)))
-    groups = near_copies(keyed, "_key", text_col, shingle, errors)
-    first = groups.where(F.col("_key") == F.col("component_id")).select("_key").distinct()
-    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    large, key = F.lit(1 << 62), free_name(docs, "_key")
+    keyed = docs.withColumn(key, F.coalesce(F.col(id_col), large + F.pmod(F.xxhash64(text_col), large)))
+    groups = near_copies(keyed, key, text_col, shingle, errors)
+    first = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
+    return keyed.join(first, key, "left_semi").dropDuplicates([key]).drop(key)
