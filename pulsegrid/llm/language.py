@@ -199,8 +199,8 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # Draws are even, so the lowest few of a common language lie below a bound
     # that its number of texts gives; no task has to rank all of them.
     share = F.col("draw") / float(1 << 64) + 0.5
-    low = (rows.select("code", "draw").join(rows.groupBy("code").agg(F.count(F.lit(1)).alias("n")), "code")
-           .where(share * F.col("n") <= 4 * per_language))
+    counts = rows.groupBy("code").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "code").limit(sample)
+    low = rows.select("code", "draw").join(F.broadcast(counts), "code").where(share * F.col("n") <= 4 * per_language)
     rank = F.row_number().over(Window.partitionBy("code").orderBy("draw"))
     picked = low.withColumn("place", rank).where(F.col("place") <= per_language)
     # At most `sample` pairs meet the texts, so those need not be shuffled.
