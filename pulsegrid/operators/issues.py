@@ -154,3 +154,27 @@ def crash_row_problems(crashes: DataFrame) -> DataFrame:
     reason = (F.when(missing, F.lit("null_field"))
               .when(F.col("uv") > F.col("pv"), F.lit("uv_above_pv")))
     return crashes.withColumn("reason", reason)
+
+
+def release_regressions(crashes: DataFrame) -> DataFrame:
+    """How each issue's share of a release's crashes changed since the product's release before.
+
+    One row per (bizid, version, issue) that occurs in either of the two; the
+    first release of a product has none before it.  Every share is given to
+    its own release and to the next one, so the two meet in one aggregate.
+    """
+    own = with_issue(crashes).groupBy("bizid", "version", "issue").agg(F.sum("pv").alias("_pv"))
+    releases = Window.partitionBy("bizid").orderBy("version")
+    totals = (own.groupBy("bizid", "version").agg(F.sum("_pv").alias("_all"))
+              .withColumn("_before", F.lag("version").over(releases)).withColumn("_after", F.lead("version").over(releases)))
+    share = F.when(F.col("_all") == 0, 0.0).otherwise(F.col("_pv") / F.col("_all"))
+    side = lambda version, before, now, then: F.struct(
+        version.alias("version"), before.alias("previous_version"), now.alias("_now"), then.alias("_then"))
+    zero = F.lit(0.0)
+    both = F.array(side(F.col("version"), F.col("_before"), share, zero),
+                   side(F.col("_after"), F.col("version"), zero, share))
+    return (own.join(totals, ["bizid", "version"]).select("bizid", "issue", F.inline(both))
+            .where(F.col("version").isNotNull() & F.col("previous_version").isNotNull())
+            .groupBy("bizid", "version", "issue", "previous_version")
+            .agg(F.sum("_now").alias("share"), F.sum("_then").alias("previous_share"))
+            .withColumn("change", F.col("share") - F.col("previous_share")))

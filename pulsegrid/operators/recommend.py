@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.keys import catalog_key
+from pulsegrid.operators.ordinals import positions_in_order
 
 
 def dense_ids(df: DataFrame, col: str, id_col: str, buckets: int = 1024) -> DataFrame:
@@ -49,11 +50,12 @@ def app_feedback(views: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def popular_products(feedback: DataFrame, products: DataFrame) -> DataFrame:
-    """(product_id, item): catalog products numbered from 1, most viewed first."""
+    """(product_id, item): catalog products numbered from 1, most viewed first, without sorting them in one task."""
     views = feedback.groupBy("product_id").agg(F.sum("views").alias("_views"))
-    rank = F.row_number().over(Window.orderBy(F.col("_views").desc_nulls_last(), "product_id"))
-    return (products.select("product_id").join(views, "product_id", "left")
-            .select("product_id", rank.alias("item")))
+    listed = (products.select("product_id").join(views, "product_id", "left")
+              .select("product_id", (-F.coalesce("_views", F.lit(0))).alias("_less")))
+    return (positions_in_order(listed, ["_less", "product_id"], "_pos")
+            .select("product_id", (F.col("_pos") + 1).cast("int").alias("item")))
 
 
 def fit_recommender(feedback: DataFrame, items: DataFrame, rank: int = 8, max_iter: int = 5,

@@ -21,11 +21,16 @@ def coview_product_components(spark: SparkSession, tables: str) -> DataFrame:
                                  read_table(spark, tables, "products"))
 
 
+NO_RECOMMENDATIONS = "uid string, place int, product_id bigint, score double"
+
+
 def also_viewed_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     """Ten learned recommendations of unseen products per cookie visitor (ALS),
     drawn from the also-viewed lists of what they saw."""
     products = read_table(spark, tables, "products")
     feedback = rec.view_feedback(read_table(spark, tables, "page_requests"), products).checkpoint()
+    if feedback.isEmpty():
+        return spark.createDataFrame([], NO_RECOMMENDATIONS)
     items = rec.popular_products(feedback, products).checkpoint()
     also = ops.top_coviews(feedback.select("uid", "product_id"), 20)
     model, users = rec.fit_recommender(feedback, items)
@@ -44,7 +49,10 @@ def recommend_by_taste(feedback: DataFrame, products: DataFrame, listed: int = 2
     """Recommendations from (uid, product_id, views) with co-preference in it.
 
     `listed` products are taken from each also-viewed list.  The model's
-    settings were chosen on the last new product of each visitor."""
+    settings were chosen on the last new product of each visitor.  Without
+    feedback there is nothing to recommend."""
+    if feedback.isEmpty():
+        return feedback.sparkSession.createDataFrame([], NO_RECOMMENDATIONS)
     items = rec.popular_products(feedback, products).checkpoint()
     also = ops.top_coviews(feedback.select("uid", "product_id"), listed)
     model, users = rec.fit_recommender(feedback, items, rank=32, reg=1.0, alpha=5.0, nonnegative=False)

@@ -70,8 +70,8 @@ def issue_timeline_chart(spark: SparkSession, tables: str) -> DataFrame:
     cells = ops.issue_version_cells(terms, labels, ops.version_ordinals(terms))
     series = ops.version_series(cells)
     out = scratch_path(spark, "issue_timeline")
-    labels.orderBy("ordinal").select("ordinal", "issue").coalesce(1).write.json(out + "/labels")
-    ops.series_json(series).orderBy("name").select("json").coalesce(1).write.text(out + "/series")
+    labels.orderBy("ordinal").select("ordinal", "issue").write.json(out + "/labels")
+    ops.series_json(series).orderBy("name").select("json").write.text(out + "/series")
     return series
 
 
@@ -90,6 +90,11 @@ def top_issues_per_version(spark: SparkSession, tables: str) -> DataFrame:
     return ops.top_issues_per_version(_crashes(spark, tables))
 
 
+def release_regressions(spark: SparkSession, tables: str) -> DataFrame:
+    """Which issues got worse or better from each release of a product to the next."""
+    return ops.release_regressions(_crashes(spark, tables))
+
+
 def validate_crash_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantine rows that break the record rules; keep the rest.
 
@@ -106,6 +111,7 @@ def validate_crash_stats(spark: SparkSession, tables: str) -> DataFrame:
 
 # Jobs of this module, by name.
 JOBS = (
+    "release_regressions",
     "issue_rollup",
     "issue_filter",
     "issue_first_version",

@@ -105,3 +105,11 @@ def test_tastes_predict_the_next_product(spark, data_root):
     assert hits >= 2.5 * plain, (hits, plain)
     assert recs.join(train, ["uid", "product_id"], "left_semi").count() == 0
     assert recs.groupBy("uid").count().where("count != 10").count() == 0
+
+
+def test_without_views_nothing_is_recommended(spark, tiny, tmp_path):
+    from pulsegrid.plans import coview
+    for name in ("page_requests", "app_views", "products"):
+        read_table(spark, tiny, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert coview.also_viewed_recommendations(spark, str(tmp_path)).count() == 0
+    assert coview.app_view_recommendations(spark, str(tmp_path)).count() == 0

@@ -47,6 +47,8 @@ def test_only_json_objects_decode(spark):
     # Payloads are made up for the test.
     body = '"user":"u","action":"view","productType":"t","productId":'
     cases = {"{" + body + '"5"}': "5", "{" + body + "12.50}": "12.50", "{" + body + "1e3} ": "1e3",
+             '{"old":{"productId":7},' + body + '"07"}': "07", '{"old":{"productId":7.50},' + body + '"7.5"}': "7.5",
+             '{"old":{"productId":7},' + body + "7.50}": "7.50", "{" + body + "12345678901234567890123}": "12345678901234567890123",
              "{" + body + '"5"} x': None, "{" + body + '"5"},{}': None, "{" + body + "NaN}": None,
              ("{" + body + '"5"}').replace('"', "'"): None, "[1]": None, "": None}
     df = spark.createDataFrame([(k,) for k in cases], "t string").select("t", F.encode("t", "UTF-8").alias("payload"))
