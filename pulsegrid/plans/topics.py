@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import views as ops
+from pulsegrid.operators.timelines import running
 from pulsegrid.session import scratch_path
 from pulsegrid.sources import topics
 from pulsegrid.sources.tables import read_table, stream_path
@@ -16,7 +17,7 @@ from pulsegrid.streaming.stats import StatsStreamPaths, replay_stats
 
 # Topics the reader subscribes to, space-separated.
 READ_TOPICS = "views views-canary"
-# Steps in which the log reaches the watermarked job, oldest offsets first.
+# Steps in which the log reaches the watermarked job, in order of arrival.
 REPLAY_STEPS = 4
 # The replay: topic, partition, and the offset after which to read.
 REPLAY_TOPIC, REPLAY_PARTITION, REPLAY_AFTER = "views", 0, 1199
@@ -110,12 +111,17 @@ def view_stats_stream(spark: SparkSession, tables: str, **options) -> DataFrame:
     return stats.select(F.col("payload").cast("string").alias("message"))
 
 
-def step_of_offset(log: DataFrame, steps: int = REPLAY_STEPS) -> DataFrame:
-    """Add `_part`: which of `steps` equal ranges of its own partition's offsets a message lies in."""
-    partition = ["topic", "topic_partition"]
-    span = log.groupBy(*partition).agg(F.min("msg_offset").alias("_low"), F.max("msg_offset").alias("_high"))
-    part = F.floor((F.col("msg_offset") - F.col("_low")) * steps / (F.col("_high") - F.col("_low") + 1))
-    return log.join(span, partition).withColumn("_part", part.cast("int")).select(*log.columns, "_part")
+def step_of_arrival(log: DataFrame, steps: int = REPLAY_STEPS) -> DataFrame:
+    """Add `_part`: in which of `steps` equal spans of time a message arrived.
+
+    A message arrives when the newest one up to its offset was created, so
+    late ones come with those around them.
+    """
+    rows = log.withColumn("_arrived", F.unix_micros("created_at")).withColumn("_range", F.floor(F.col("msg_offset") / 65536))
+    arrived = running(rows, ["topic", "topic_partition"], "_range", ["msg_offset"], "_arrived", F.max)
+    low, high = (log.select(F.unix_micros(end("created_at"))).scalar() for end in (F.min, F.max))
+    part = F.floor((F.col("_arrived") - low) * steps / (high - low + 1))
+    return arrived.withColumn("_part", part.cast("int")).select(*log.columns, "_part")
 
 
 def watermarked_category_pv_uv(spark: SparkSession, tables: str, lateness: str = "10 minutes") -> DataFrame:
@@ -127,7 +133,7 @@ def watermarked_category_pv_uv(spark: SparkSession, tables: str, lateness: str =
     source = scratch_path(spark, "view_log_steps")
     paths = stats_paths(spark, source)
     options = {"lateness": lateness, "rendered": False, "quarantine": False}
-    feed_in_steps(step_of_offset(_log(spark, tables)), F.col("_part"), source,
+    feed_in_steps(step_of_arrival(_log(spark, tables)), F.col("_part"), source,
                   lambda: replay_stats(spark, paths, close=False, **options))
     replay_stats(spark, paths, **options)
     feed = spark.read.schema("window_start timestamp, category string, metric string, value bigint").parquet(paths.stats)
