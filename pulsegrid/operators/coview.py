@@ -1,34 +1,38 @@
 """Co-views: products viewed by the same known visitors.
 
 co(a, b) is the number of distinct cookie visitors who requested both
-products.  Counting it by pairing every visitor's products is quadratic
-in the busiest visitor: a crawler that requests most of the catalog
-alone would emit catalog-squared pairs in one task.  Visitors are
-therefore split:
-
-* light visitors (at most `max_light` products) emit their pairs, a
-  bounded number per visitor, spread over all tasks;
-* heavy visitors emit no pairs.  Each product gets the sorted list of
-  heavy visitors who saw it (its signature); products with the same
-  signature form a class, named by its smallest product, and the heavy
-  part of co(a, b) is the size of the intersection of the two signatures,
-  computed once per pair of classes.
-
-Both parts are exact, so the sums are exact.  The cost of the heavy part
-grows with the number of distinct signatures, which stays small while
-heavy visitors are rare (crawlers, test agents).
+products.  Emitting a row for every pair of a visitor's products is
+quadratic in the busiest visitors: a crawler that requests half of the
+catalog would emit a quarter of all product pairs alone.  So no pair
+becomes a row.  Products are numbered and dealt into blocks; each block
+receives, for every visitor who saw any of its products, the numbers of
+all products which that visitor saw, and counts them per product in an
+array.  What a visitor adds to the shuffle is the length of that list for
+each block, not for each product, and only the products that a caller
+asks for leave the task.
+
+All counts are exact, however many products a visitor saw.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.keys import catalog_key
-from pulsegrid.operators.ordinals import positions_in_order, positions_within
+from pulsegrid.operators.ordinals import positions_in_order
 
-# Visitors with more distinct products than this are handled as heavy.
-MAX_LIGHT_PRODUCTS = 1000
+# The list of a visitor with more distinct products than this travels in pieces of at most this length.
+MAX_LIGHT_PRODUCTS = 10_000
+# Blocks that the products are dealt into, each counted by one task.
+BLOCKS = 128
+# Lists that are counted at once.
+LISTS = 4096
 
 
 def viewer_products(requests: DataFrame, products: DataFrame) -> DataFrame:
@@ -39,65 +43,55 @@ def viewer_products(requests: DataFrame, products: DataFrame) -> DataFrame:
     return keyed.join(products.select("product_id"), "product_id", "left_semi").distinct()
 
 
-def _split(pairs: DataFrame, max_light: int):
-    """Light and heavy (uid, product_id) pairs.
-
-    The sized pair table feeds every later branch, so it is checkpointed
-    to the shared folder once instead of being recomputed per branch.
-    """
-    sizes = pairs.groupBy("uid").agg(F.count(F.lit(1)).alias("_n"))
-    sized = pairs.join(sizes, "uid").checkpoint()
-    light = sized.where(F.col("_n") <= max_light).select("uid", "product_id")
-    heavy = sized.where(F.col("_n") > max_light).select("uid", "product_id")
-    return light, heavy
-
+def numbered_products(pairs: DataFrame) -> DataFrame:
+    """(product_id, item): the viewed products numbered from 0 in ascending order."""
+    placed = positions_in_order(pairs.select("product_id").distinct(), ["product_id"], "_pos")
+    return placed.select("product_id", F.col("_pos").cast("int").alias("item"))
 
-def light_counts(light: DataFrame) -> DataFrame:
-    """co(a, b) over light visitors, both orders, a != b."""
-    a = light.select("uid", F.col("product_id").alias("a"))
-    b = light.select("uid", F.col("product_id").alias("b"))
-    half = (a.join(b, "uid").where(F.col("a") < F.col("b"))
-            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("light")))
-    return half.unionByName(half.select(F.col("b").alias("a"), F.col("a").alias("b"), "light"))
 
+def block_lists(pairs: DataFrame, items: DataFrame, max_light: int) -> DataFrame:
+    """(block, mine, seen): for each visitor and block, the visitor's products
+    in the block, and all of the visitor's products.
 
-def signature_classes(heavy: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Classes of products that the same heavy visitors saw.
-
-    Returns (product_id, cls), where cls is the smallest product of the
-    class, and (cls, _h), the numbers of the class's heavy visitors.
+    The second list comes in several rows if it is longer than `max_light`.
     """
-    numbered = positions_in_order(heavy.select("uid").distinct(), ["uid"], "_h")
-    signed = (heavy.join(numbered, "uid").groupBy("product_id")
-              .agg(F.sort_array(F.collect_list("_h")).alias("_sig"))
-              .withColumn("cls", F.min("product_id").over(Window.partitionBy("_sig"))).checkpoint())
-    viewers = signed.where(F.col("product_id") == F.col("cls")).select("cls", F.explode("_sig").alias("_h"))
-    return signed.select("product_id", "cls"), viewers
-
-
-def class_weights(viewers: DataFrame) -> DataFrame:
-    """(s, t, w): how many heavy visitors two classes share, where they share any."""
-    s = viewers.select(F.col("cls").alias("s"), "_h")
-    t = viewers.select(F.col("cls").alias("t"), "_h")
-    return s.join(t, "_h").groupBy("s", "t").agg(F.count(F.lit(1)).alias("w"))
-
-
-def _parts(pairs: DataFrame, max_light: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Product classes, their weights, and the full co-visitor count (a, b, t, co)
-    of all pairs that a light visitor links, where t is the class of b.
-
-    All are checkpointed: every later branch reads them, and recomputing
-    them per branch would repeat the pair counting.
-    """
-    light, heavy = _split(pairs, max_light)
-    classes, viewers = signature_classes(heavy)
-    weights = class_weights(viewers).checkpoint()
-    of_a = classes.select(F.col("product_id").alias("a"), F.col("cls").alias("s"))
-    of_b = classes.select(F.col("product_id").alias("b"), F.col("cls").alias("t"))
-    scored = (light_counts(light).join(of_a, "a", "left").join(of_b, "b", "left")
-              .join(weights, ["s", "t"], "left")
-              .select("a", "b", "t", (F.col("light") + F.coalesce("w", F.lit(0))).alias("co")))
-    return classes, weights, scored.checkpoint()
+    sized = (pairs.join(items, "product_id").select("uid", "item")
+             .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("uid"))).where(F.col("_n") > 1))
+    piece = F.when(F.col("_n") > max_light, F.floor(F.col("item") / max_light)).otherwise(0)
+    seen = sized.groupBy("uid", piece.alias("_piece")).agg(F.collect_list("item").alias("seen"))
+    mine = sized.groupBy("uid", (F.col("item") % BLOCKS).alias("block")).agg(F.collect_list("item").alias("mine"))
+    return mine.join(seen, "uid").select("block", "mine", "seen")
+
+
+def co_visitors(lists: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Each product of a block with its number of co-visitors by product number."""
+    mine, seen = (lists[name].combine_chunks() for name in ("mine", "seen"))
+    values = seen.flatten().to_numpy()
+    ends = np.cumsum(pc.list_value_length(seen).to_numpy(), dtype=np.int64)
+    starts = np.append(0, ends[:-1])
+    size = int(values.max()) + 1
+    products = mine.flatten().to_numpy()
+    order = np.argsort(products, kind="stable")
+    rows = np.repeat(np.arange(len(mine)), pc.list_value_length(mine).to_numpy())[order]
+    found, first = np.unique(products[order], return_index=True)
+    for product, viewers in zip(found.tolist(), np.split(rows, first[1:])):
+        co = np.zeros(size, np.int64)
+        for k in range(0, len(viewers), LISTS):
+            part = viewers[k:k + LISTS]
+            parts = [values[a:b] for a, b in zip(starts[part].tolist(), ends[part].tolist())]
+            co += np.bincount(np.concatenate(parts), minlength=size)
+        co[product] = 0
+        yield product, co
+
+
+def most_shared(co: np.ndarray, k: int) -> np.ndarray:
+    """The k products with most co-visitors, ties by number; none without any."""
+    with_count = np.bincount(co)
+    with_count[0] = 0
+    at_least = np.cumsum(with_count[::-1])
+    bar = max(1, len(with_count) - 1 - int(np.searchsorted(at_least, k)))
+    places = np.flatnonzero(co >= bar)
+    return places[np.argsort(-co[places], kind="stable")][:k]
 
 
 def also_viewed(requests: DataFrame, products: DataFrame, k: int = 10,
@@ -108,69 +102,46 @@ def also_viewed(requests: DataFrame, products: DataFrame, k: int = 10,
 
 def top_coviews(pairs: DataFrame, k: int = 10, max_light: int = MAX_LIGHT_PRODUCTS) -> DataFrame:
     """The k products with most co-visitors of each product, from distinct
-    (uid, product_id) pairs.
-
-    Candidates of a product a are (i) the products sharing a light
-    visitor with it, scored in full, of which only its k best can rank,
-    and (ii) for each signature class t sharing a heavy visitor with a,
-    the first members of t by id: every member of t outside (i) scores
-    the same w(s_a, t), so only the smallest ids can rank, and
-    k + 1 + |(i) ∩ t| of them are enough.  Only the k + 1 classes with the
-    highest w, ties by smallest member, matter to a: the smallest members
-    of these outrank all members of later ones.  A class whose score w is
-    below the k-th best score in (i) cannot place and is skipped.
-    """
-    classes, weights, scored = _parts(pairs, max_light)
-    by_score = Window.partitionBy("a").orderBy(F.col("co").desc(), F.col("b"))
-    best_light = (scored.withColumn("_p", F.row_number().over(by_score))
-                  .where(F.col("_p") <= k).select("a", "b", "co"))
-    bar = (best_light.groupBy("a").agg(F.count(F.lit(1)).alias("_m"), F.min("co").alias("_bar"))
-           .where(F.col("_m") == k).select("a", "_bar"))
-    by_weight = Window.partitionBy("s").orderBy(F.col("w").desc(), F.col("t"))
-    best_classes = weights.withColumn("_p", F.row_number().over(by_weight)).where(F.col("_p") <= k + 1).drop("_p")
-    reachable = (classes.select(F.col("product_id").alias("a"), F.col("cls").alias("s"))
-                 .join(best_classes, "s").join(bar, "a", "left")
-                 .where(F.col("_bar").isNull() | (F.col("w") >= F.col("_bar"))))
-    # (ii): how many members of each class t to take for product a.
-    taken = (scored.where(F.col("t").isNotNull())
-             .join(reachable.select("a", "t"), ["a", "t"], "left_semi")
-             .groupBy("a", "t").agg(F.count(F.lit(1)).alias("_c")))
-    need = (reachable.join(taken, ["a", "t"], "left")
-            .select("a", "t", "w", (F.lit(k + 1) + F.coalesce("_c", F.lit(0))).alias("_k")))
-    members = positions_within(classes.select(F.col("cls").alias("t"), "product_id"),
-                               ["t"], "product_id", pos_col="pos", size_col="_size")
-    wanted = need.select("a", "t", "w", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("pos"))
-    heads = (wanted.join(members, ["t", "pos"])
-             .select("a", F.col("product_id").alias("b"), F.col("w").alias("co")))
-    heads = (heads.where(F.col("a") != F.col("b"))
-             .join(scored.select("a", "b"), ["a", "b"], "left_anti"))
-    candidates = best_light.unionByName(heads)
-    return (candidates.withColumn("place", F.row_number().over(by_score).cast("int"))
-            .where(F.col("place") <= k)
-            .select(F.col("a").alias("product_id"), "place", F.col("b").alias("also_viewed_id"),
-                    F.col("co").cast("bigint").alias("co_visitors")))
+    (uid, product_id) pairs."""
+    def best(lists: pa.Table) -> pa.Table:
+        rows = [(np.full(len(top), a), np.arange(1, len(top) + 1), top, co[top])
+                for a, co in co_visitors(lists) for top in (most_shared(co, k),)]
+        return pa.table([np.concatenate(c) for c in zip(*rows)], ["a", "place", "b", "co_visitors"]).cast(
+            pa.schema([("a", pa.int32()), ("place", pa.int32()), ("b", pa.int32()), ("co_visitors", pa.int64())]))
+
+    items = numbered_products(pairs)
+    listed = block_lists(pairs, items, max_light).groupBy("block").applyInArrow(
+        best, "a int, place int, b int, co_visitors bigint")
+    return (listed.join(items.select("product_id", F.col("item").alias("a")), "a")
+            .join(items.select(F.col("product_id").alias("also_viewed_id"), F.col("item").alias("b")), "b")
+            .select("product_id", "place", "also_viewed_id", "co_visitors"))
 
 
 def coview_links(requests: DataFrame, products: DataFrame, min_visitors: int = 5,
                  max_light: int = MAX_LIGHT_PRODUCTS) -> DataFrame:
     """Edges (a, b) whose components equal those of the co-view graph.
 
-    Pairs linked through light visitors (plus their heavy share) are
-    edges as they are.  Where two signature classes share at least
-    `min_visitors` heavy visitors, every member of one is linked to every
-    member of the other; a star from each class's smallest member and one
-    edge between the two smallest members connect the same products
-    without listing all pairs.
+    Busy visitors link most products with most others.  Each block
+    therefore joins the products that its own links connect, and returns
+    one edge from each of them to the smallest one.
     """
-    classes, weights, scored = _parts(viewer_products(requests, products), max_light)
-    direct = scored.where(F.col("co") >= min_visitors).select("a", "b")
-    strong = weights.where(F.col("w") >= min_visitors)
-    # A class strong with another one, or with itself, links all its members.
-    stars = (classes.join(strong.select(F.col("s").alias("cls")).distinct(), "cls", "left_semi")
-             .where(F.col("product_id") != F.col("cls"))
-             .select(F.col("product_id").alias("a"), F.col("cls").alias("b")))
-    bridges = strong.where(F.col("s") != F.col("t")).select(F.col("s").alias("a"), F.col("t").alias("b"))
-    return direct.unionByName(stars).unionByName(bridges)
+    def joined(lists: pa.Table) -> pa.Table:
+        lowest = np.arange(pc.max(lists["seen"].combine_chunks().flatten()).as_py() + 1)
+        for a, co in co_visitors(lists):
+            linked = np.flatnonzero(co >= min_visitors)
+            groups = np.unique(lowest[np.append(linked, a)])
+            if len(groups) > 1:
+                merged = np.zeros(len(lowest), bool)
+                merged[groups] = True
+                lowest[merged[lowest]] = groups[0]
+        moved = np.flatnonzero(lowest != np.arange(len(lowest)))
+        return pa.table({"_a": moved.astype(np.int32), "_b": lowest[moved].astype(np.int32)})
+
+    pairs = viewer_products(requests, products)
+    items = numbered_products(pairs)
+    edges = block_lists(pairs, items, max_light).groupBy("block").applyInArrow(joined, "_a int, _b int").distinct()
+    return (edges.join(items.select(F.col("product_id").alias("a"), F.col("item").alias("_a")), "_a")
+            .join(items.select(F.col("product_id").alias("b"), F.col("item").alias("_b")), "_b").select("a", "b"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

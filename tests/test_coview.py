@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
@@ -29,6 +30,22 @@ def test_components_with_many_heavy_visitors(spark, data_root, max_light):
     assert a == b, diff(a, b)
 
 
+def test_busy_visitors_send_lists_instead_of_pairs(spark):
+    """Twelve made-up crawlers, each with its own half of the catalog."""
+    from pyspark.sql import functions as F
+    draw = np.random.default_rng(4)
+    saw = draw.random((12, 1500)) < 0.5
+    pairs = spark.createDataFrame([(f"c{v}", int(p) * 7) for v, p in zip(*np.nonzero(saw))], "uid string, product_id bigint")
+    lists = coview.block_lists(pairs, coview.numbered_products(pairs), 400)
+    sent = lists.agg(F.count(F.lit(1)), F.max(F.size("seen"))).first()
+    assert sent[0] <= 12 * coview.BLOCKS * 4 and sent[1] <= 400
+    co = saw.astype(int).T @ saw
+    np.fill_diagonal(co, 0)
+    expected = {(a * 7, place, b * 7, co[a, b]) for a in range(1500)
+                for place, b in enumerate(np.argsort(-co[a], kind="stable")[:10], 1) if co[a, b]}
+    assert {tuple(r) for r in coview.top_coviews(pairs, max_light=400).collect()} == expected
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 101)], "a bigint, b bigint")
     got = {r.node: r.component for r in coview.connected_components(edges).collect()}
