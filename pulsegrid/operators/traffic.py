@@ -227,21 +227,24 @@ def visitor_sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
             .agg(F.sum("requests").cast("bigint").alias("requests"), F.count_distinct("product_id").alias("products")))
 
 
-def traffic_cube(views: DataFrame) -> DataFrame:
+def traffic_cube(views: DataFrame, tasks: int = 8) -> DataFrame:
     """PV and exact UV by UTC day, category and brand, with every subtotal.
 
-    Each subtotal is first counted per visitor, which removes repeats before
-    the shuffle and spreads even the grand total over all tasks.  A column
-    that a subtotal runs over is null and has its flag set.
+    Views are first counted per visitor and finest group.  Then `tasks` tasks
+    each hold some visitors with all they saw, and find there which subtotals
+    a visitor belongs to, so the eight copies of a row are never shuffled.
+    A column that a subtotal runs over is null and has its flag set.
     """
     flags = {"view_date": "all_dates", "category": "all_categories", "brand": "all_brands"}
-    dated = views.select(utc_date(F.col("ts")).alias("view_date"), "category", "brand", "visitor")
-    names = list(flags)
-    sets = [[*(F.col(c) for k, c in enumerate(names) if n >> k & 1), F.col("visitor")] for n in range(8)]
-    per_visitor = dated.groupingSets(sets, *names, "visitor").agg(
-        F.count(F.lit(1)).alias("_views"), *((F.grouping(c) == 1).alias(flag) for c, flag in flags.items()))
-    return (per_visitor.groupBy(*names, *flags.values())
-            .agg(F.sum("_views").alias("pv"), F.count(F.lit(1)).alias("uv")))
+    cells = (views.select(utc_date(F.col("ts")).alias("view_date"), "category", "brand", "visitor")
+             .groupBy("visitor", *flags).agg(F.count(F.lit(1)).alias("_views")).repartition(tasks, "visitor"))
+    subtotals = F.array(*(F.struct(
+        *(F.when(F.lit(bool(n >> k & 1)), F.col(c)).alias(c) for k, c in enumerate(flags)),
+        *(F.lit(not n >> k & 1).alias(flag) for k, flag in enumerate(flags.values()))) for n in range(8)))
+    names = [*flags, *flags.values()]
+    per_visitor = (cells.select("visitor", "_views", F.inline(subtotals))
+                   .groupBy("visitor", *names).agg(F.sum("_views").alias("_views")))
+    return per_visitor.groupBy(*names).agg(F.sum("_views").alias("pv"), F.count(F.lit(1)).alias("uv"))
 
 
 # Scheme and host of an absolute URL.

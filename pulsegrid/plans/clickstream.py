@@ -27,6 +27,10 @@ BRAND_INTEREST = """
     GROUP BY brand"""
 
 
+# Requests whose subtotals one task finds.
+CUBE_TASK_ROWS = 50_000
+
+
 def _requests(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "page_requests")
 
@@ -183,8 +187,9 @@ def sql_brand_interest(spark: SparkSession, tables: str, sql: str = BRAND_INTERE
 
 def traffic_cube(spark: SparkSession, tables: str) -> DataFrame:
     """PV and UV by day, category and brand, with every subtotal."""
-    views = tr.catalog_views(_requests(spark, tables), _products(spark, tables), product_columns=("category", "brand"))
-    return tr.traffic_cube(views)
+    requests = _requests(spark, tables)
+    views = tr.catalog_views(requests, _products(spark, tables), product_columns=("category", "brand"))
+    return tr.traffic_cube(views, tasks=1 + requests.count() // CUBE_TASK_ROWS)
 
 
 def best_value_products(spark: SparkSession, tables: str) -> DataFrame:

@@ -88,3 +88,23 @@ def test_traffic_source_of_referrers(spark):
     rows = spark.createDataFrame([(k,) for k in cases], "r string") \
         .select("r", tr.traffic_source(F.col("r")).alias("s")).collect()
     assert {r.r: r.s for r in rows} == cases
+
+
+def test_subtotals_are_found_without_shuffling_their_copies(spark):
+    from collections import Counter, defaultdict
+    draw = random.Random(8)
+    # Made up for the test; nulls are values like any other.
+    rows = [(T0 + dt.timedelta(days=draw.randrange(3)), draw.choice(["a", "b", None]), draw.choice(["x", None]),
+             f"v{draw.randrange(40)}") for _ in range(500)]
+    cube = tr.traffic_cube(spark.createDataFrame(rows, "ts timestamp, category string, brand string, visitor string"), tasks=3)
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    views, visitors = Counter(), defaultdict(set)
+    for ts, category, brand, visitor in rows:
+        for n in range(8):
+            whole = tuple(not n >> k & 1 for k in range(3))
+            key = (*(None if w else v for w, v in zip(whole, (ts.date(), category, brand))), *whole)
+            views[key] += 1
+            visitors[key].add(visitor)
+    assert sorted(map(str, map(tuple, cube.collect()))) == sorted(str((*k, n, len(visitors[k]))) for k, n in views.items())
+    # The copies of a row are made after the visitors were dealt out, and summed up before the next exchange.
+    assert "Expand" not in plan and plan.count("Exchange hashpartitioning(visitor") == 2
