@@ -31,7 +31,7 @@ from pulsegrid.llm.words import text_blocks
 #: Raw bytes of ids after which a frame ends, and ids after which a file ends.
 FRAME_BYTES = 1 << 18
 FILE_IDS = 1 << 24
-#: Bytes of text encoded at a time, and distinct words a task remembers.
+#: Bytes of text encoded at a time, and distinct words a worker remembers.
 BLOCK_BYTES = 1 << 23
 MEMO_WORDS = 1 << 20
 #: Distinct words encoded in one text, and texts encoded at a time.
@@ -96,11 +96,16 @@ class WordEncoder:
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids, how many each text has) of consecutive texts, in blocks."""
         for part in text_blocks(column, block_bytes=BLOCK_BYTES):
-            keys, place, word = np.unique(part.hashes(), return_index=True, return_inverse=True)
+            # A hash table finds the distinct words several times faster than sorting them all.
+            found = pa.array(part.hashes()).dictionary_encode()
+            keys, word = found.dictionary.to_numpy(), found.indices.to_numpy()
             if len(self.keys) > self.memo_words:
                 self._forget()
-            new = ~np.isin(keys, self.keys, assume_unique=True)
-            if new.any():
+            new = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
+            if len(new):
+                new = new[np.argsort(keys[new])]
+                place = np.empty(len(keys), dtype=np.int64)
+                place[word[::-1]] = np.arange(len(word))[::-1]  # the first of equal words is written last
                 raw = part.raw.tobytes()
                 at = place[new]
                 self._learn(keys[new], [raw[a:b] for a, b in zip(part.starts[at].tolist(), part.ends[at].tolist())])
@@ -111,6 +116,12 @@ class WordEncoder:
             yield self.ids[take], np.diff(np.concatenate([[0], after])[part.bounds])
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(source: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that later tasks know the words of earlier ones."""
+    return WordEncoder(_tokenizer(source))
+
+
 def encode_whole(tokenizer: Tokenizer, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(ids, how many each text has), each text encoded as a whole."""
     for first in range(0, len(column), 64):
@@ -233,7 +244,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(source.value)
-        encoder = WordEncoder(tokenizer)
+        encoder = shared_encoder(source.value)
         part, number, builder = TaskContext.get().partitionId(), 0, FileBuilder(frame_bytes)
         as_row = lambda data: pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["file"])
         for batch in batches:

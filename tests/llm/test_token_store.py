@@ -7,12 +7,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pulsegrid.llm.token_store import FileBuilder, TokenFile, read_token_files, with_starts, write_token_files
+from pulsegrid.llm.token_store import FileBuilder, TokenFile, read_token_files, shared_encoder, with_starts, write_token_files
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 # Odd texts are made up for the test; some hold the sign that joins words and the end marker's name.
@@ -74,3 +75,17 @@ def test_every_document_comes_back_in_order(spark, tmp_path, words_apart):
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     write_token_files(spark.createDataFrame([], "doc_id bigint, text string"), f"{tmp_path}/none", VOCABULARY, end_id=2)
     assert with_starts(read_token_files(spark, f"{tmp_path}/none")).where(F.lit(True)).count() == 0
+
+
+@pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="needs the folder of tokenizers")
+def test_a_worker_encodes_a_word_once_for_all_its_tasks():
+    with open(VOCABULARY, encoding="utf-8") as file:
+        source = file.read()
+    tokenizer = Tokenizer.from_str(source)
+    texts = ["two one two ~", "one  three"]
+    for text in texts:  # each as by a task of its own
+        encoder = shared_encoder(source)
+        learned = len(encoder.keys)
+        (ids, _), = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encoder.keys) == learned + 1
