@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsegrid.operators import coview as ops
 from pulsegrid.operators import recommend as rec
@@ -31,10 +32,7 @@ def also_viewed_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     feedback = rec.view_feedback(read_table(spark, tables, "page_requests"), products).checkpoint()
     if feedback.isEmpty():
         return spark.createDataFrame([], NO_RECOMMENDATIONS)
-    items = rec.popular_products(feedback, products).checkpoint()
-    also = ops.top_coviews(feedback.select("uid", "product_id"), 20)
-    model, users = rec.fit_recommender(feedback, items)
-    return rec.recommend(model, users, items, feedback, also=also)
+    return recommend_related(feedback, products, 20)
 
 
 def app_view_recommendations(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,10 +51,21 @@ def recommend_by_taste(feedback: DataFrame, products: DataFrame, listed: int = 2
     feedback there is nothing to recommend."""
     if feedback.isEmpty():
         return feedback.sparkSession.createDataFrame([], NO_RECOMMENDATIONS)
+    return recommend_related(feedback, products, listed, rank=32, reg=1.0, alpha=5.0, nonnegative=False)
+
+
+def recommend_related(feedback: DataFrame, products: DataFrame, listed: int, **settings) -> DataFrame:
+    """Recommendations by a model with these settings, from also-viewed lists of `listed` products.
+
+    Visitors and products are numbered once for all steps, since their ids
+    are longer than the rest of a row.
+    """
     items = rec.popular_products(feedback, products).checkpoint()
-    also = ops.top_coviews(feedback.select("uid", "product_id"), listed)
-    model, users = rec.fit_recommender(feedback, items, rank=32, reg=1.0, alpha=5.0, nonnegative=False)
-    return rec.recommend(model, users, items, feedback, also=also)
+    users = rec.number_visitors(feedback)
+    seen = rec.numbered_feedback(feedback, users, items).checkpoint()
+    also = ops.top_coviews(seen.select(F.col("user_idx").alias("uid"), "product_id"), listed)
+    model, users = rec.fit_recommender(seen, items, users=users, **settings)
+    return rec.recommend(model, users, items, seen, also=also)
 
 
 # Jobs of this module, by name.

@@ -102,6 +102,40 @@ def test_rarely_viewed_products_reach_those_who_like_their_kind(spark, tmp_path)
     assert all(r.product_id >= 100 and (r.uid, r.product_id) not in seen for r in found)
 
 
+def test_the_best_candidates_are_found_without_a_row_for_each(spark):
+    """Made-up visitors with two tastes, one crawler and one with a taste of their own, against scores of all pairs."""
+    from pyspark.sql import functions as F
+    saw = {f"v{v}": {(v % 2) * 40 + (v * 7 + k * k) % 40 for k in range(9)} for v in range(60)}
+    saw |= {"crawler": set(range(0, 80, 2)), "alone": {90}}
+    feedback = spark.createDataFrame([(uid, p, 1 + p % 3) for uid, seen in saw.items() for p in sorted(seen)],
+                                     "uid string, product_id bigint, views bigint")
+    items = recommend.popular_products(feedback, spark.range(100).withColumnRenamed("id", "product_id")).checkpoint()
+    also = coview.top_coviews(feedback.select("uid", "product_id"), 20).checkpoint()
+    model, users = recommend.fit_recommender(feedback, items)
+    seen = recommend.numbered_feedback(feedback, users, items)
+    lists = recommend.candidate_lists(seen.select("user_idx", "item"), items, 10, 12, also)
+    assert lists.groupBy("user_idx").count().agg(F.max("count")).first()[0] <= 2
+    score = {(r.uid, r.product_id): 0.0 if np.isnan(r.prediction) else r.prediction
+             for r in model.transform(users.crossJoin(items)).collect()}
+    number = {r.product_id: r.item for r in items.collect()}
+    related = {}
+    for r in also.collect():
+        related.setdefault(r.product_id, set()).add(r.also_viewed_id)
+    for listed in (also, None):
+        got = {}
+        for r in recommend.recommend(model, users, items, feedback, also=listed).orderBy("uid", "place").collect():
+            got.setdefault(r.uid, []).append((r.product_id, r.score))
+        assert got.keys() == saw.keys()
+        for uid, seen in saw.items():
+            popular = sorted(number.keys() - seen, key=number.get)[:12]
+            first = set().union(*(related.get(p, ()) for p in seen)) - seen if listed else set(popular)
+            ranked = sorted(first | set(popular), key=lambda p: (p not in first, -score[uid, p], number[p]))[:10]
+            assert len({p for p, _ in got[uid]}) == 10
+            assert [p in first for p, _ in got[uid]] == [p in first for p in ranked]
+            assert [x for _, x in got[uid]] == pytest.approx([score[uid, p] for p in ranked], abs=1e-5)
+            assert all(x == pytest.approx(score[uid, p], abs=1e-5) and p not in seen for p, x in got[uid])
+
+
 def test_tastes_predict_the_next_product(spark, data_root):
     """Hold out the last new product of each app visitor; recommendations by
     taste find far more of them than popular products do."""
