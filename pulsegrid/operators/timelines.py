@@ -22,15 +22,19 @@ def time_bucket(at: Column, seconds: int = HOUR) -> Column:
 
 
 def running(rows: DataFrame, keys: Sequence[str], bucket: str, order_by: Sequence[str], value: str,
-            combine: Callable[[str], Column]) -> DataFrame:
+            combine: Callable[[str], Column], nothing: int | None = None) -> DataFrame:
     """Replace `value` by its aggregate over all rows of the keys up to the row itself.
 
     `combine` is F.sum, F.max or another aggregate that can combine its own
     results.  `bucket` rises with `order_by`; no value so far gives null.
+    What comes from earlier buckets is left out where it equals `nothing`, a
+    value that changes no other, such as 0 for sums; it may then give null.
     """
     before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carried = (rows.groupBy(*keys, bucket).agg(combine(value).alias(value))
                .withColumn(value, combine(value).over(before)).where(F.col(value).isNotNull()))
+    if nothing is not None:
+        carried = carried.where(F.col(value) != nothing)
     both = rows.withColumn("_own", F.lit(True)).unionByName(carried.withColumn("_own", F.lit(False)), allowMissingColumns=True)
     so_far = (Window.partitionBy(*keys, bucket).orderBy("_own", *order_by)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -65,20 +69,24 @@ def covering_counts(points: DataFrame, intervals: DataFrame, keys: Sequence[str]
 
     Starts that have come less ends that have passed give the count.
     Intervals with a null key or end are left out, and ends do not come
-    before starts.
+    before starts.  A bucket learns of earlier ones only how many intervals
+    are still open, and nothing if none is.
     """
     known = F.lit(True)
     for c in (*keys, start, end):
         known = known & F.col(c).isNotNull()
     edge = lambda at, turn, change: F.struct(F.col(at).alias("_at"), F.lit(turn).alias("_turn"),
                                              F.lit(change).cast("bigint").alias("_open"))
-    edges = (intervals.where(known).select(*keys, F.inline(F.array(edge(start, 0, 1), edge(end, 2, -1))))
-             .groupBy(*keys, "_at", "_turn").agg(F.sum("_open").alias("_open")))
-    asked = points.select(*keys, F.col(point_time).alias("_at"), F.lit(1).alias("_turn"), F.struct("*").alias("_point"))
+    edges = intervals.where(known).select(*keys, F.inline(F.array(edge(start, 0, 1), edge(end, 2, -1))))
+    # Keys and time have columns of their own already.
+    own = {point_time: "_at"} | {k: k for k in keys}
+    rest = F.struct(*(c for c in points.columns if c not in own))
+    asked = points.select(*keys, F.col(point_time).alias("_at"), F.lit(1).alias("_turn"), rest.alias("_point"))
     rows = (edges.unionByName(asked, allowMissingColumns=True)
             .withColumn("_bucket", time_bucket(F.col("_at"), bucket_seconds)))
-    found = running(rows, keys, "_bucket", ["_at", "_turn"], "_open", F.sum).where(F.col("_turn") == 1)
-    return found.select("_point.*", F.coalesce("_open", F.lit(0)).alias(out_col))
+    found = running(rows, keys, "_bucket", ["_at", "_turn"], "_open", F.sum, nothing=0).where(F.col("_turn") == 1)
+    return found.select(*(F.col(own.get(c, f"_point.{c}")).alias(c) for c in points.columns),
+                        F.coalesce("_open", F.lit(0)).alias(out_col))
 
 
 def not_beaten(items: DataFrame, group: str, low: str, high: str, bucket_width: int = 10) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -50,6 +51,19 @@ def test_points_know_how_many_intervals_hold_them(spark, bucket):
     assert spark_rows(found.select("id", "k", (F.unix_seconds("t") - T0), "n")) == expected
 
 
+def test_intervals_reach_their_points_without_a_shuffle_of_their_own(spark):
+    # Made up for the test: two short intervals, one over several buckets, and points that lack a key or a time.
+    points = frame(spark, [("a", 5), ("a", 5), ("a", 4000), ("a", 9000), ("a", None), (None, 5), ("b", 5)], "k string, t bigint")
+    intervals = frame(spark, [("a", 1, 5), ("a", 5, 5), ("a", 3, 8000), ("b", 6, 7)], "k string, t1 bigint, t2 bigint")
+    found = covering_counts(points, intervals, ["k"], "t", "t1", "t2", "n")
+    assert found.columns == ["k", "t", "n"]
+    assert spark_rows(found.select("k", F.unix_seconds("t") - T0, "n")) == Counter(
+        {("a", 5, 3): 2, ("a", 4000, 1): 1, ("a", 9000, 0): 1, ("a", None, 0): 1, (None, 5, 0): 1, ("b", 5, 0): 1})
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    moved = {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)}
+    assert moved == {"k, _bucket", "k"}
+
+
 def test_only_items_that_none_beats_stay(spark):
     draw = random.Random(3)
     maybe = lambda n: draw.choice([None, *range(n)]) if draw.random() < 0.1 else draw.randrange(n)
